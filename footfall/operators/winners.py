@@ -114,7 +114,7 @@ def _null(type_name: str) -> Column:
     return F.lit(None).cast(type_name)
 
 
-def _door_stat_struct(stat: str, pane_start: Column, pane_end: Column, winner: Column) -> Column:
+def door_stat_struct(stat: str, pane_start: Column, pane_end: Column, winner: Column) -> Column:
     return F.struct(
         F.lit(stat).alias("stat"),
         pane_start.alias("window_start_ms"),
@@ -129,7 +129,7 @@ def _door_stat_struct(stat: str, pane_start: Column, pane_end: Column, winner: C
     )
 
 
-def _period_stat_struct(stat: str, start: Column, end: Column, winner: Column) -> Column:
+def period_stat_struct(stat: str, start: Column, end: Column, winner: Column) -> Column:
     return F.struct(
         F.lit(stat).alias("stat"),
         start.alias("window_start_ms"),
@@ -158,9 +158,9 @@ def stats_feed(counts: DataFrame, pane_ms: int = S.PANE_MS, horizon_ms: int = S.
     latest = F.col("latest_pane")
     pane_closes_here = latest["pane_end_ms"] == h_end
     door_structs = [
-        F.when(pane_closes_here, _door_stat_struct(s, h_end - F.lit(pane_ms), h_end, latest[s])) for s in S.DOOR_STATS
+        F.when(pane_closes_here, door_stat_struct(s, h_end - F.lit(pane_ms), h_end, latest[s])) for s in S.DOOR_STATS
     ]
-    period_structs = [_period_stat_struct(s, h_start, h_end, F.col(s)) for s in S.PERIOD_STATS]
+    period_structs = [period_stat_struct(s, h_start, h_end, F.col(s)) for s in S.PERIOD_STATS]
     rows = F.filter(F.array(*door_structs, *period_structs), lambda r: r.isNotNull())
     return horizons.select(F.inline(rows))
 

@@ -16,8 +16,16 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's)."""
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder for job state.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
+    otherwise the SQL warehouse folder, which a cluster also shares.
+    """
+    root = (
+        spark.conf.get(CHECKPOINT_DIR_CONF, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not root:
         raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder all executors share")
     return root.rstrip("/")
