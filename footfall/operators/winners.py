@@ -46,12 +46,21 @@ def door_winner_aggs() -> list[Column]:
     ]
 
 
-def pane_stats(counts: DataFrame, pane_ms: int = S.PANE_MS) -> DataFrame:
-    """Per pane: ``window``, ``total`` and one struct column per door statistic.
+def as_event_windows(df: DataFrame, pane_ms: int = S.PANE_MS) -> DataFrame:
+    """Make ``window`` an event-time window column that later windows can slide over.
 
-    Grouping re-windows the pane column, which keeps its event-time meaning in
-    a streaming chain; in batch it maps each pane onto itself.
+    A stream keeps the column its window aggregation produced (it carries the
+    watermark). A batch table may hold plain stored structs, so its panes are
+    re-derived from their start, which maps every aligned pane onto itself.
     """
+    if df.isStreaming:
+        return df
+    return df.withColumn("window", F.window(F.col("window.start"), S.duration(pane_ms)))
+
+
+def pane_stats(counts: DataFrame, pane_ms: int = S.PANE_MS) -> DataFrame:
+    """Per pane: ``window``, ``total`` and one struct column per door statistic."""
+    counts = as_event_windows(counts, pane_ms)
     return counts.groupBy(F.window("window", S.duration(pane_ms)).alias("window")).agg(
         F.sum("count").alias("total"), *door_winner_aggs()
     )

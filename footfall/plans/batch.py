@@ -286,10 +286,7 @@ def stats_from_stored_counts(
     spark: SparkSession, tables_dir: str, pane_ms: int = S.PANE_MS, horizon_ms: int = S.HORIZON_MS
 ) -> DataFrame:
     """The six statistics recomputed from the stored per-door counts."""
-    merged = C.merge_partials(_partials(spark, tables_dir))
-    # Stored windows are plain structs; re-derive them as event-time panes.
-    panes = merged.withColumn("window", C.pane_of("window.start", pane_ms))
-    return W.stats_feed(panes, pane_ms, horizon_ms)
+    return W.stats_feed(C.merge_partials(_partials(spark, tables_dir)), pane_ms, horizon_ms)
 
 
 # --- statistics topic --------------------------------------------------------
