@@ -27,17 +27,24 @@ def utf8_text(raw: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+# An object whose only closing brace is its last non-blank character: if it
+# parses, nothing can follow the document.
+FLAT_OBJECT = r"^[ \t\r\n]*+\{[^}]*+\}[ \t\r\n]*+\z"
+
+
 def single_document(text: Column) -> Column:
-    """True when the text holds nothing after its first JSON document.
+    """True when a text that parses holds nothing after its first JSON document.
 
     Spark's JSON readers stop after the first complete value, so trailing
     content is checked by wrapping: ``[text]`` must be a one-element array and
     ``{"k":text}`` a well-formed object. A text that fools one wrapping (for
-    instance ``{} ] x`` or ``{} } x``) breaks the other.
+    instance ``{} ] x`` or ``{} } x``) breaks the other. Flat objects, the
+    common case, skip both extra passes.
     """
     as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     as_member = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    return F.coalesce((as_array == 1) & as_member.isNotNull(), F.lit(False))
+    wrapped = F.coalesce((as_array == 1) & as_member.isNotNull(), F.lit(False))
+    return F.when(text.rlike(FLAT_OBJECT), F.lit(True)).otherwise(wrapped)
 
 
 def strict_object(text: Column) -> Column:

@@ -24,17 +24,43 @@ def pane_of(time_col: str, pane_ms: int = S.PANE_MS) -> Column:
     return F.window(time_col, S.duration(pane_ms)).alias("window")
 
 
+def pane_start_us(time_col: Column, pane_ms: int) -> Column:
+    """Start of the epoch-aligned pane holding a time, in epoch microseconds."""
+    t = F.unix_micros(time_col)
+    return t - F.pmod(t, F.lit(int(pane_ms) * 1000))
+
+
+def window_from_start(start_us: Column, length_ms: int) -> Column:
+    """The ``struct<start, end>`` of a window given its start in microseconds."""
+    return F.struct(
+        F.timestamp_micros(start_us).alias("start"),
+        F.timestamp_micros(start_us + F.lit(int(length_ms) * 1000)).alias("end"),
+    ).alias("window")
+
+
+def _count_aggs() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("count"),
+        F.count_if(F.col("event_type") == S.IN).alias("in_count"),
+        F.count_if(F.col("event_type") == S.OUT).alias("out_count"),
+    ]
+
+
 def door_counts(events: DataFrame, pane_ms: int = S.PANE_MS, time_col: str = "event_time") -> DataFrame:
     """Events per (pane, door): all passages, entries and exits.
 
     Every input row counts, repeated rows included. ``count`` is the number
     of rows, so ``count = in_count + out_count`` when every direction is valid.
+
+    A stream groups by Spark's time window, which the watermark tracks. A
+    batch groups by the pane start as a plain long (cheaper to hash and sort
+    than a struct) and builds the window struct once per output row.
     """
-    return events.groupBy(pane_of(time_col, pane_ms), F.col("door_id")).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.count_if(F.col("event_type") == S.IN).alias("in_count"),
-        F.count_if(F.col("event_type") == S.OUT).alias("out_count"),
-    )
+    if events.isStreaming:
+        return events.groupBy(pane_of(time_col, pane_ms), F.col("door_id")).agg(*_count_aggs())
+    timed = events.where(F.col(time_col).isNotNull())
+    counts = timed.groupBy(pane_start_us(F.col(time_col), pane_ms).alias("_ps"), F.col("door_id")).agg(*_count_aggs())
+    return counts.select(window_from_start(F.col("_ps"), pane_ms), "door_id", "count", "in_count", "out_count")
 
 
 def pane_bounds_ms(window: str = "window") -> list[Column]:
@@ -47,11 +73,18 @@ def pane_bounds_ms(window: str = "window") -> list[Column]:
 
 def window_totals(events: DataFrame, pane_ms: int = S.PANE_MS) -> DataFrame:
     """Total passages over all doors per pane, bounds in epoch milliseconds."""
-    totals = events.groupBy(pane_of("event_time", pane_ms)).agg(F.count(F.lit(1)).alias("count"))
+    if events.isStreaming:
+        totals = events.groupBy(pane_of("event_time", pane_ms)).agg(F.count(F.lit(1)).alias("count"))
+        return totals.select(
+            F.unix_millis(F.col("window.start")).alias("period_start_ms"),
+            F.unix_millis(F.col("window.end")).alias("period_end_ms"),
+            "count",
+        )
+    timed = events.where(F.col("event_time").isNotNull())
+    totals = timed.groupBy(pane_start_us(F.col("event_time"), pane_ms).alias("_ps")).agg(F.count(F.lit(1)).alias("count"))
+    start_ms = F.floor(F.col("_ps") / 1000).cast("bigint")
     return totals.select(
-        F.unix_millis(F.col("window.start")).alias("period_start_ms"),
-        F.unix_millis(F.col("window.end")).alias("period_end_ms"),
-        "count",
+        start_ms.alias("period_start_ms"), (start_ms + F.lit(int(pane_ms))).alias("period_end_ms"), "count"
     )
 
 

@@ -11,9 +11,10 @@ runs as one append-mode streaming query:
    the four door statistics leave the chain exactly once, with no second
    branch over the same input.
 
-Winners are whole rows picked with ``max_by``/``min_by`` over a struct whose
-second field breaks ties: the lowest door id, the earliest pane. A struct
-field that is null ranks below every number.
+Winners are whole rows picked as the maximum or minimum of a struct that
+leads with the ranking fields: the ranked value, then the tie-break (the
+lowest door id, the earliest pane). A ranked value that is null ranks below
+every number.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall import schemas as S
+from footfall.operators import counts as C
 
 DOOR_ROW = ["door_id", "count", "in_count", "out_count"]
 
@@ -35,35 +37,42 @@ def _lowest_door_first() -> Column:
     return F.bitwise_not(F.col("door_id"))
 
 
+def _extreme(fn, order: list[Column], row: Column, name: str) -> Column:
+    """``fn`` (max or min) of ``struct(order..., row)``, i.e. the row of the extreme order.
+
+    Structs compare field by field, so the order fields decide and ``row``
+    rides along; the order is unique within a group, so the row is too. This
+    plans cheaper than ``max_by``/``min_by`` and ranks nulls the same way
+    (below every number).
+    """
+    return fn(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], row.alias("row"))).alias(name)
+
+
 def door_winner_aggs() -> list[Column]:
     """The four door statistics of a group of (pane, door) count rows."""
     row = _door_row()
+    count, door = F.col("count"), F.col("door_id")
     return [
-        F.max_by(row, F.struct(F.col("count"), _lowest_door_first())).alias(S.DOOR_MOST_USED),
-        F.min_by(row, F.struct(F.col("count"), F.col("door_id"))).alias(S.DOOR_LESS_USED),
-        F.max_by(row, F.struct(F.col("in_count"), _lowest_door_first())).alias(S.DOOR_MAX_INS),
-        F.max_by(row, F.struct(F.col("out_count"), _lowest_door_first())).alias(S.DOOR_MAX_OUTS),
+        _extreme(F.max, [count, _lowest_door_first()], row, S.DOOR_MOST_USED),
+        _extreme(F.min, [count, door], row, S.DOOR_LESS_USED),
+        _extreme(F.max, [F.col("in_count"), _lowest_door_first()], row, S.DOOR_MAX_INS),
+        _extreme(F.max, [F.col("out_count"), _lowest_door_first()], row, S.DOOR_MAX_OUTS),
     ]
 
 
-def as_event_windows(df: DataFrame, pane_ms: int = S.PANE_MS) -> DataFrame:
-    """Make ``window`` an event-time window column that later windows can slide over.
+def pane_stats(counts: DataFrame, pane_ms: int = S.PANE_MS) -> DataFrame:
+    """Per pane: ``window``, ``total`` and one struct column per door statistic.
 
-    A stream keeps the column its window aggregation produced (it carries the
-    watermark). A batch table may hold plain stored structs, so its panes are
-    re-derived from their start, which maps every aligned pane onto itself.
+    A stream re-windows the pane column, which keeps its watermark; a batch
+    groups by the pane start as a long.
     """
-    if df.isStreaming:
-        return df
-    return df.withColumn("window", F.window(F.col("window.start"), S.duration(pane_ms)))
-
-
-def pane_stats(counts: DataFrame, pane_ms: int = S.PANE_MS) -> DataFrame:
-    """Per pane: ``window``, ``total`` and one struct column per door statistic."""
-    counts = as_event_windows(counts, pane_ms)
-    return counts.groupBy(F.window("window", S.duration(pane_ms)).alias("window")).agg(
-        F.sum("count").alias("total"), *door_winner_aggs()
-    )
+    aggs = [F.sum("count").alias("total"), *door_winner_aggs()]
+    winners = [F.col(f"{s}.row").alias(s) for s in S.DOOR_STATS]
+    if counts.isStreaming:
+        panes = counts.groupBy(F.window("window", S.duration(pane_ms)).alias("window")).agg(*aggs)
+        return panes.select("window", "total", *winners)
+    panes = counts.groupBy(F.unix_micros(F.col("window.start")).alias("_ps")).agg(*aggs)
+    return panes.select(C.window_from_start(F.col("_ps"), pane_ms), "total", *winners)
 
 
 def door_stat(panes: DataFrame, stat: str) -> DataFrame:
@@ -98,14 +107,29 @@ def horizon_stats(
     """
     S.check_windows(pane_ms, horizon_ms)
     start_ms = F.unix_millis(F.col("window.start"))
+    total = F.col("total")
     aggs = [
-        F.min_by(_pane_row(), F.struct(F.col("total"), start_ms)).alias(S.LESS_BUSY_WINDOW),
-        F.max_by(_pane_row(), F.struct(F.col("total"), F.bitwise_not(start_ms))).alias(S.BUSIEST_WINDOW),
+        _extreme(F.min, [total, start_ms], _pane_row(), S.LESS_BUSY_WINDOW),
+        _extreme(F.max, [total, F.bitwise_not(start_ms)], _pane_row(), S.BUSIEST_WINDOW),
     ]
+    carried = []
     if carry_door_stats:
-        latest = F.struct(F.unix_millis(F.col("window.end")).alias("pane_end_ms"), *[F.col(s) for s in S.DOOR_STATS])
-        aggs.append(F.max_by(latest, F.unix_millis(F.col("window.end"))).alias("latest_pane"))
-    return panes.groupBy(F.window("window", S.duration(horizon_ms), S.duration(pane_ms)).alias("window")).agg(*aggs)
+        end_ms = F.unix_millis(F.col("window.end"))
+        latest = F.struct(end_ms.alias("pane_end_ms"), *[F.col(s) for s in S.DOOR_STATS])
+        aggs.append(_extreme(F.max, [end_ms], latest, "latest_pane"))
+        carried = [F.col("latest_pane.row").alias("latest_pane")]
+    winners = [F.col(f"{s}.row").alias(s) for s in S.PERIOD_STATS]
+    if panes.isStreaming:
+        horizons = panes.groupBy(F.window("window", S.duration(horizon_ms), S.duration(pane_ms)).alias("window")).agg(*aggs)
+        return horizons.select("window", *winners, *carried)
+    # Each pane lies in the horizons ending 1..n panes after its start.
+    n = horizon_ms // pane_ms
+    ps = F.unix_micros(F.col("window.start"))
+    step = F.lit(pane_ms * 1000)
+    ends = panes.select("*", F.explode(F.sequence(ps + step, ps + F.lit(n) * step, step)).alias("_he"))
+    horizons = ends.groupBy("_he").agg(*aggs)
+    start = F.col("_he") - F.lit(horizon_ms * 1000)
+    return horizons.select(C.window_from_start(start, horizon_ms), *winners, *carried)
 
 
 def period_stat(horizons: DataFrame, stat: str) -> DataFrame:

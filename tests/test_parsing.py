@@ -64,6 +64,9 @@ EVENT_CASES = [
     (None, "not_json"),
     (b'{\n  "doorId" : 16,\n  "eventType" : "in",\n  "timestamp" : 1709511427934\n}\n', (16, "in", 1709511427934)),
     (b' { "timestamp": 5, "eventType": "out", "doorId": 14 } ', (14, "out", 5)),
+    (b'{"doorId":1,"eventType":"in","timestamp":12}\xe2\x80\xa8', "not_json"),
+    (b'{"doorId":1,"eventType":"in","timestamp":12}\r\n', (1, "in", 12)),
+    (b'{"doorId":1,"eventType":"in","timestamp":12,"note":"}"} x', "not_json"),
 ]
 
 
