@@ -98,15 +98,55 @@ def parse_values(records: DataFrame, *keep: str) -> DataFrame:
     return checked.select(*ids, F.inline(F.array(parsed)))
 
 
+def _code(col: Column, values: tuple[str, ...]) -> Column:
+    out = F.lit(None).cast("tinyint")
+    for i, v in reversed(list(enumerate(values, start=1))):
+        out = F.when(col == v, F.lit(i).cast("tinyint")).otherwise(out)
+    return out
+
+
+def _decode(col: Column, values: tuple[str, ...]) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), col.cast("int"))
+
+
+def dedupe_parsed(parsed: DataFrame) -> DataFrame:
+    """One parsed row per record id, grouped on fixed-width columns only.
+
+    Copies of a record parse identically, so any copy serves; taking ``max``
+    of the direction and reason as small codes keeps every aggregation buffer
+    fixed-width, which Spark runs as a hash aggregation with map-side
+    combining instead of a sort.
+    """
+    coded = parsed.select(
+        *S.RECORD_ID,
+        "door_id",
+        _code(F.col("event_type"), S.EVENT_TYPES).alias("_type"),
+        F.unix_micros("event_time").alias("_t"),
+        _code(F.col("error"), REJECT_REASONS).alias("_error"),
+    )
+    one = coded.groupBy(*S.RECORD_ID).agg(
+        F.max("door_id").alias("door_id"), F.max("_type").alias("_type"), F.max("_t").alias("_t"), F.max("_error").alias("_error")
+    )
+    return one.select(
+        *S.RECORD_ID,
+        "door_id",
+        _decode(F.col("_type"), S.EVENT_TYPES).alias("event_type"),
+        F.timestamp_micros(F.col("_t")).alias("event_time"),
+        _decode(F.col("_error"), REJECT_REASONS).alias("error"),
+    )
+
+
 def parse_events(records: DataFrame) -> DataFrame:
     """One row per record: the typed event, or null event columns and the reason."""
-    return dedupe_records(parse_values(records)).select(*PARSED_COLUMNS)
+    return dedupe_parsed(parse_values(records)).select(*PARSED_COLUMNS)
 
 
 def valid_events(records: DataFrame, *keep: str) -> DataFrame:
     """Typed events of the records that parse, one per record id."""
     parsed = parse_values(records, *keep).where(F.col("error").isNull())
-    return dedupe_records(parsed).select(*VALID_COLUMNS, *keep)
+    if keep:
+        return dedupe_records(parsed).select(*VALID_COLUMNS, *keep)
+    return dedupe_parsed(parsed).select(*VALID_COLUMNS)
 
 
 def invalid_records(records: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.read_table(spark, tables_dir, T.DOOR_RECORDS)
+    return T.spread(T.read_table(spark, tables_dir, T.DOOR_RECORDS))
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
@@ -295,4 +295,4 @@ def stats_from_stored_counts(
 def invalid_stat_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejected statistics-topic records with the reason to a quarantine table."""
     path = f"{new_run_dir(spark, 'invalid_stat_records')}/quarantine"
-    return _write_and_read(SR.invalid_stat_records(T.read_table(spark, tables_dir, T.STAT_RECORDS)), path)
+    return _write_and_read(SR.invalid_stat_records(T.spread(T.read_table(spark, tables_dir, T.STAT_RECORDS))), path)

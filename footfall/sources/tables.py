@@ -33,14 +33,35 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a batch scan over the cluster's cores when it arrives in fewer splits.
+
+    Decoding JSON costs far more per row than reading it. A table stored as
+    a few large row groups is read by a few tasks only, so its rows are dealt
+    round-robin to ``partitions`` tasks (default: the cluster's default
+    parallelism) before decoding. A large table already has more splits than
+    cores and passes through unchanged, with no shuffle.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table_stream(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    decode_partitions: int | None = None,
 ) -> DataFrame:
     """A stored table as a stream of new files, with the table's fixed schema.
 
     Files named ``<name>.parquet`` or ``<name>*.parquet`` in ``tables_dir`` are
     picked up as they appear; each file is read once (the checkpoint records
-    which ones were seen).
+    which ones were seen). ``decode_partitions`` deals each micro-batch's rows
+    over that many tasks, for folders that receive a few large files (a Kafka
+    source does the same with its ``minPartitions`` option).
     """
     reader = (
         spark.readStream.schema(_STREAM_SCHEMAS[name])
@@ -48,4 +69,5 @@ def read_table_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    stream = reader.parquet(tables_dir)
+    return stream.repartition(int(decode_partitions)) if decode_partitions else stream

@@ -153,9 +153,14 @@ def _run_to_folder(df: DataFrame, run_dir: str, mode: str = "append") -> DataFra
 # --- jobs over the stored tables, read as streams --------------------------------
 
 
+def _record_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # A topic folder delivers a few large files; decode each batch on every core.
+    return T.read_table_stream(spark, tables_dir, name, decode_partitions=spark.sparkContext.defaultParallelism)
+
+
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw door topic into typed valid events (one per record id)."""
-    records = T.read_table_stream(spark, tables_dir, T.DOOR_RECORDS)
+    records = _record_stream(spark, tables_dir, T.DOOR_RECORDS)
     parsed = R.parse_values(records).where(F.col("error").isNull())
     events = parsed.dropDuplicates(S.RECORD_ID).select(*R.VALID_COLUMNS)
     return _run_to_folder(events, new_run_dir(spark, "stream_ingest"))
@@ -164,7 +169,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def door_stats_stream(spark: SparkSession, tables_dir: str, windows: Windows = Windows()) -> DataFrame:
     """Run the continuous job over the door topic folder; return what it published."""
     run = new_run_dir(spark, "door_stats_stream")
-    records = T.read_table_stream(spark, tables_dir, T.DOOR_RECORDS)
+    records = _record_stream(spark, tables_dir, T.DOOR_RECORDS)
     q = start_door_stats_to_folder(records, f"{run}/{S.DEFAULT_STATS_TOPIC}", f"{run}/checkpoint", windows)
     q.awaitTermination()
     return spark.read.parquet(f"{run}/{S.DEFAULT_STATS_TOPIC}").select(*S.STAT_COLUMNS)
@@ -260,7 +265,7 @@ def land_events(records: DataFrame, events_dir: str, quarantine_dir: str, checkp
 def events_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the door topic into an events table keyed by record id."""
     run = new_run_dir(spark, "events_landing")
-    records = T.read_table_stream(spark, tables_dir, T.DOOR_RECORDS)
+    records = _record_stream(spark, tables_dir, T.DOOR_RECORDS)
     land_events(records, f"{run}/events", f"{run}/quarantine", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/events").select(*R.VALID_COLUMNS, "published_at")
 
@@ -290,7 +295,7 @@ def ingest_stat_feed(records: DataFrame, feed_dir: str, quarantine_dir: str, che
 def stats_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the statistics topic into a typed statistics table."""
     run = new_run_dir(spark, "stats_feed_ingest")
-    records = T.read_table_stream(spark, tables_dir, T.STAT_RECORDS)
+    records = _record_stream(spark, tables_dir, T.STAT_RECORDS)
     ingest_stat_feed(records, f"{run}/feed", f"{run}/quarantine", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/feed").select(*SR.FEED_COLUMNS)
 
