@@ -106,7 +106,10 @@ def _code(col: Column, values: tuple[str, ...]) -> Column:
 
 
 def _decode(col: Column, values: tuple[str, ...]) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]), col.cast("int"))
+    out = F.lit(None).cast("string")
+    for i, v in reversed(list(enumerate(values, start=1))):
+        out = F.when(col == i, F.lit(v)).otherwise(out)
+    return out
 
 
 def dedupe_parsed(parsed: DataFrame) -> DataFrame:
