@@ -46,15 +46,25 @@ class Windows:
         S.check_windows(self.pane_ms, self.horizon_ms)
 
 
-def valid_event_stream(records: DataFrame, delay: str = "0 seconds", *keep: str) -> DataFrame:
-    """Valid events of a record stream with a watermark on event time.
-
-    Each record id counts once across micro-batches. The id is not an event
-    time, so this state grows with the number of records; size the state
-    store (RocksDB) for the retention of the topic.
+def counts_from_record_stream(records: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """Per-door pane counts of a raw record stream, each record counted once.
+
+    Deduplication is itself a windowed aggregation keyed by (pane, record id):
+    copies of a record fall in the same pane, Spark drops its state when the
+    pane closes, and a copy that arrives after that is late like any other
+    event of a closed pane. So state holds only the records of open panes,
+    however long the topic runs, and the late rule is the same at both levels.
     """
-    parsed = R.parse_values(records, *keep).where(F.col("error").isNull())
-    return parsed.withWatermark("event_time", delay).dropDuplicates(S.RECORD_ID).select(*R.VALID_COLUMNS, *keep)
+    windows.check()
+    parsed = R.parse_values(records).where(F.col("error").isNull()).withWatermark("event_time", windows.delay)
+    once = parsed.groupBy(C.pane_of("event_time", windows.pane_ms), *S.RECORD_ID).agg(
+        F.max("door_id").alias("door_id"), F.max(F.col("event_type") == S.IN).alias("_in")
+    )
+    return once.groupBy(F.window("window", S.duration(windows.pane_ms)).alias("window"), "door_id").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.count_if(F.col("_in")).alias("in_count"),
+        F.count_if(~F.col("_in")).alias("out_count"),
+    )
 
 
 def door_stats_rows(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -63,6 +73,11 @@ def door_stats_rows(events: DataFrame, windows: Windows = Windows()) -> DataFram
     return W.stats_feed(C.door_counts(events, windows.pane_ms), windows.pane_ms, windows.horizon_ms)
 
 
+def door_stats_of_records(records: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """All six statistics of a raw record stream, labelled."""
+    return W.stats_feed(counts_from_record_stream(records, windows), windows.pane_ms, windows.horizon_ms)
+
+
 def door_stat_rows(panes: DataFrame) -> DataFrame:
     """The four door statistics of ``pane_stats`` output as labelled rows."""
     start = F.unix_millis(F.col("window.start"))
@@ -99,7 +114,7 @@ def start_door_stats_to_folder(
 ) -> StreamingQuery:
     """Run the statistics job with a Parquet folder as the stats topic."""
     windows.check()
-    stats = door_stats_rows(valid_event_stream(records, windows.delay), windows)
+    stats = door_stats_of_records(records, windows)
     writer = (
         stats_messages(stats, stats_topic)
         .writeStream.format("parquet")
@@ -123,7 +138,7 @@ def start_door_stats_to_kafka(
     """The continuous job against Kafka: door topic in, stats topic out."""
     windows.check()
     records = topic.read_kafka_stream(spark, brokers, events_topic, group)
-    stats = door_stats_rows(valid_event_stream(records, windows.delay), windows)
+    stats = door_stats_of_records(records, windows)
     checkpoint = checkpoint_dir or f"{new_run_dir(spark, 'door_stats_stream')}/checkpoint"
     return (
         stats_messages(stats, stats_topic)
