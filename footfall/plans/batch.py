@@ -214,12 +214,14 @@ def invalid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record bytes as text, and whether each value is well-formed JSON."""
-    return R.decode_records(_records(spark, tables_dir))
+    # Deduplication shuffles the records before they are decoded, which already
+    # spreads the decoding over all tasks.
+    return R.decode_records(T.read_table(spark, tables_dir, T.DOOR_RECORDS))
 
 
 def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record id; replayed fetches removed, producer retries kept."""
-    return R.dedupe_records(_records(spark, tables_dir))
+    return R.dedupe_records(T.read_table(spark, tables_dir, T.DOOR_RECORDS))
 
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ below skip record ids that are already stored.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -231,20 +232,27 @@ def stream_period_stats(
 def append_new_records(batch: DataFrame, table_dir: str, first_batch: bool) -> None:
     """Append rows whose record id is not yet stored in a table partitioned by topic partition.
 
-    Only the stored rows of the batch's topic partitions and offset range are
-    read back (partition pruning and Parquet min/max pushdown), so the cost
-    follows the batch, not the table. Replaying a batch after a failure adds
-    nothing twice.
+    Only the stored rows of the batch's topic partitions and offset ranges are
+    read back: the ranges (one row per topic partition in the batch, so their
+    number is bounded by the topic's partition count) become a literal filter
+    that prunes partition folders and skips row groups by their offset
+    min/max. The cost follows the batch, not the table, and replaying a batch
+    after a failure adds nothing twice.
     """
     rows = batch.dropDuplicates(S.RECORD_ID)
     if not first_batch:
-        bounds = rows.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-        stored = batch.sparkSession.read.parquet(table_dir).select(*S.RECORD_ID)
-        # One row per topic partition in the batch: a bounded, small broadcast.
-        in_range = stored.join(F.broadcast(bounds), ["topic", "partition"]).where(
-            F.col("offset").between(F.col("lo"), F.col("hi"))
+        ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+        if not ranges:
+            return
+        in_batch = reduce(
+            lambda a, b: a | b,
+            [
+                (F.col("topic") == r.topic) & (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi)
+                for r in ranges
+            ],
         )
-        rows = rows.join(in_range.select(*S.RECORD_ID), S.RECORD_ID, "left_anti")
+        stored = batch.sparkSession.read.parquet(table_dir).where(in_batch).select(*S.RECORD_ID)
+        rows = rows.join(stored, S.RECORD_ID, "left_anti")
     rows.write.mode("append").partitionBy("topic", "partition").parquet(table_dir)
 
 
@@ -262,12 +270,15 @@ def land_events(records: DataFrame, events_dir: str, quarantine_dir: str, checkp
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Both outputs read the parsed batch; keep it for the batch's duration.
+        batch.persist()
         good = batch.where(F.col("error").isNull()).select(
             *R.VALID_COLUMNS, F.col("timestamp").alias("published_at")
         )
         bad = batch.where(F.col("error").isNotNull()).select(*S.RECORD_ID, "key", "value", "timestamp", "error")
         append_new_records(good, events_dir, not _table_exists(spark, events_dir))
         append_new_records(bad, quarantine_dir, not _table_exists(spark, quarantine_dir))
+        batch.unpersist()
 
     return (
         parsed.writeStream.foreachBatch(write)
@@ -291,6 +302,7 @@ def ingest_stat_feed(records: DataFrame, feed_dir: str, quarantine_dir: str, che
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()
         good = batch.where(F.col("error").isNull()).select(
             *S.RECORD_ID,
             *[F.col("timestamp").alias(c) if c == "published_at" else F.col(c) for c in SR.FEED_COLUMNS if c not in ("partition", "offset")],
@@ -298,6 +310,7 @@ def ingest_stat_feed(records: DataFrame, feed_dir: str, quarantine_dir: str, che
         bad = batch.where(F.col("error").isNotNull()).select(*S.RECORD_ID, "key", "value", "timestamp", "error")
         append_new_records(good, feed_dir, not _table_exists(spark, feed_dir))
         append_new_records(bad, quarantine_dir, not _table_exists(spark, quarantine_dir))
+        batch.unpersist()
 
     return (
         parsed.writeStream.foreachBatch(write)
