@@ -111,12 +111,11 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     """Fold stored partial counts into one row per (window, door_id).
 
     Rows identical in every column are one partial written twice and count
-    once. Hash-partitioning on (window, door_id) first lets the exact
-    deduplication and the sum share one shuffle: both groupings contain the
-    partitioning keys, so Spark plans no second exchange.
+    once. Both steps combine on the map side before they shuffle, so neither
+    a partial written many times nor a pane and door with many partials
+    concentrates its rows in one task.
     """
-    distinct = partials.repartition("window", "door_id").dropDuplicates()
-    return merge_counts(distinct)
+    return merge_counts(partials.dropDuplicates())
 
 
 def update_counts(stored: DataFrame, new_events: DataFrame, pane_ms: int = S.PANE_MS) -> DataFrame:

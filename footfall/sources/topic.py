@@ -49,18 +49,22 @@ def as_messages(df: DataFrame, key: Column, value: Column, topic: str, *extra: s
 def write_topic_folder(messages: DataFrame, path: str, partitions: int, order_col: str | None = None) -> None:
     """Append messages to a folder as topic records, keyed like a Kafka producer.
 
-    Messages with one key go to one partition (hash of the key) and keep
-    their order there: ``order_col`` gives the input order and becomes the
-    offset. Without it, offsets are unique but follow no input order.
+    A message's topic partition is the hash of its key modulo ``partitions``,
+    so one key always lands in one partition; ``order_col`` (the input order)
+    becomes the offset, so each key's messages keep their order. The files
+    are range-partitioned on (key, order): a key with a large share of the
+    messages is written by several tasks, each holding a contiguous, sorted
+    run of its offsets. Without ``order_col`` offsets are unique but follow
+    no input order.
     """
     seq = F.col(order_col) if order_col else F.monotonically_increasing_id()
     keyed = messages.withColumn("_seq", seq)
-    placed = keyed.repartition(int(partitions), "key").sortWithinPartitions("_seq")
+    placed = keyed.repartitionByRange(int(partitions), "key", "_seq").sortWithinPartitions("key", "_seq")
     records = placed.select(
         "key",
         "value",
         "topic",
-        F.spark_partition_id().alias("partition"),
+        F.pmod(F.hash("key"), F.lit(int(partitions))).alias("partition"),
         F.col("_seq").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(LOG_APPEND_TIME).alias("timestamp_type"),

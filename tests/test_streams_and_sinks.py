@@ -94,18 +94,30 @@ def test_stats_sink_roundtrip_returns_the_statistics(spark, small):
 
 
 def test_published_events_keep_each_doors_order(spark, small):
+    import json
+    import os
+
+    import pyarrow.parquet as pq
+
     published = batch.door_events_publish(spark, small)
-    assert published.count() == T.read_table(spark, small, T.DOOR_EVENTS).count()
-    run_records = spark.read.parquet(published.inputFiles()[0].rsplit("/", 1)[0])
-    for door_rows in _by_key(run_records).values():
-        offsets = [o for o, _ in door_rows]
-        assert offsets == sorted(offsets)
-
-
-def _by_key(records):
-    groups = {}
-    for r in records.select("key", "offset", "partition").collect():
-        groups.setdefault(bytes(r.key), []).append((r.offset, r.partition))
-    for rows in groups.values():
-        assert len({p for _, p in rows}) == 1
-    return groups
+    archive = pq.read_table(os.path.join(small, "door_events.parquet")).to_pylist()
+    assert published.count() == len(archive)
+    folder = published.inputFiles()[0].rsplit("/", 1)[0]
+    records = spark.read.parquet(folder).select("key", "value", "partition", "offset").collect()
+    per_partition = Counter((r.partition, r.offset) for r in records)
+    assert max(per_partition.values()) == 1
+    by_door = {}
+    for r in sorted(records, key=lambda r: r.offset):
+        by_door.setdefault(bytes(r.key).decode(), []).append(r)
+    for key, rows in by_door.items():
+        assert len({r.partition for r in rows}) == 1
+        got = [(v["eventType"], v["timestamp"]) for v in (json.loads(bytes(r.value)) for r in rows)]
+        want = [(e["event_type"], _epoch_ms(e["event_time"])) for e in archive if str(e["door_id"]) == key]
+        assert got == want
+
+
+def _epoch_ms(ts) -> int:
+    import datetime as dt
+
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return ((ts - epoch) // dt.timedelta(microseconds=1)) // 1000
