@@ -73,6 +73,11 @@ def write_topic_folder(messages: DataFrame, path: str, partitions: int, order_co
     records.write.mode("append").parquet(path)
 
 
+def write_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
+    """Publish key and value bytes to a Kafka topic (batch write)."""
+    messages.select("key", "value").write.format("kafka").options(**kafka_sink_options(brokers, topic)).save()
+
+
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
     """Records of a topic folder, with the record schema."""
     return spark.read.schema(S.RECORD_SCHEMA).parquet(path)
