@@ -99,17 +99,29 @@ def field(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "variant")
 
 
-def loose_long(value: Column) -> Column:
+def value_kind(value: Column) -> Column:
+    """The JSON type of a variant value: ``BIGINT``, ``DECIMAL(p,s)``, ``STRING``, ..."""
+    return F.schema_of_variant(value)
+
+
+def value_text(value: Column) -> Column:
+    """A variant value as text (a string's characters, a number's digits)."""
+    return F.try_variant_get(value, "$", "string")
+
+
+def loose_long(value: Column, kind: Column | None = None, text: Column | None = None) -> Column:
     """Coerce a JSON value to a whole number the way lenient readers do.
 
     Integers stay as they are; fractions truncate toward zero; strings that
     hold a JSON number are read the same way; true is 1 and false 0; null,
     other strings, arrays and objects are 0. The result is null only when the
     value is numeric but does not fit in 64 bits, which callers treat as out
-    of range.
+    of range. ``kind`` and ``text`` may be passed as precomputed columns
+    (``value_kind``, and ``value_text`` of string values), which keeps
+    generated code small.
     """
-    kind = F.schema_of_variant(value)
-    text = F.try_variant_get(value, "$", "string")
+    kind = value_kind(value) if kind is None else kind
+    text = value_text(value) if text is None else text
     from_text = (
         F.when(~text.rlike(JSON_NUMBER), F.lit(0).cast("bigint"))
         .when(text.rlike("[eE]"), text.try_cast("double").try_cast("bigint"))

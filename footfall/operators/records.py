@@ -69,15 +69,37 @@ def parse_values(records: DataFrame, *keep: str) -> DataFrame:
         J.field(doc, "$.eventType").alias("_kind"),
         J.field(doc, "$.timestamp").alias("_ts"),
     )
-    typed = fields.select(
+    kinds = fields.select(
         *ids,
         "_bad_doc",
+        "_door",
+        "_kind",
+        "_ts",
         (F.col("_door").isNull() | F.col("_kind").isNull() | F.col("_ts").isNull()).alias("_missing"),
-        J.loose_long(F.col("_door")).alias("_door_n"),
-        J.loose_long(F.col("_ts")).alias("_ts_n"),
-        F.when(F.schema_of_variant(F.col("_kind")) == "STRING", F.try_variant_get(F.col("_kind"), "$", "string")).alias(
-            "_direction"
-        ),
+        J.value_kind(F.col("_door")).alias("_door_kind"),
+        J.value_kind(F.col("_kind")).alias("_kind_kind"),
+        J.value_kind(F.col("_ts")).alias("_ts_kind"),
+    )
+    # Text is needed only for string values; numbers are read directly.
+    texts = kinds.select(
+        *ids,
+        "_bad_doc",
+        "_missing",
+        "_door",
+        "_ts",
+        "_door_kind",
+        "_ts_kind",
+        F.when(F.col("_door_kind") == "STRING", J.value_text(F.col("_door"))).alias("_door_text"),
+        F.when(F.col("_ts_kind") == "STRING", J.value_text(F.col("_ts"))).alias("_ts_text"),
+        F.when(F.col("_kind_kind") == "STRING", J.value_text(F.col("_kind"))).alias("_direction"),
+    )
+    typed = texts.select(
+        *ids,
+        "_bad_doc",
+        "_missing",
+        J.loose_long(F.col("_door"), F.col("_door_kind"), F.col("_door_text")).alias("_door_n"),
+        J.loose_long(F.col("_ts"), F.col("_ts_kind"), F.col("_ts_text")).alias("_ts_n"),
+        "_direction",
     )
     door_n, ts_n, direction = F.col("_door_n"), F.col("_ts_n"), F.col("_direction")
     in_range = door_n.between(S.INT32_MIN, S.INT32_MAX) & ts_n.between(S.MIN_EVENT_MS, S.MAX_EVENT_MS)

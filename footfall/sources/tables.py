@@ -8,6 +8,7 @@ scans prune the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall import schemas as S
 
@@ -37,15 +38,17 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread a batch scan over the cluster's cores when it arrives in fewer splits.
 
     Decoding JSON costs far more per row than reading it. A table stored as
-    a few large row groups is read by a few tasks only, so its rows are dealt
-    round-robin to ``partitions`` tasks (default: the cluster's default
+    a few large row groups is read by a few tasks only, so its rows are spread
+    evenly over ``partitions`` tasks (default: the cluster's default
     parallelism) before decoding. A large table already has more splits than
     cores and passes through unchanged, with no shuffle.
     """
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    # Hash each row's position in the scan: rows spread evenly even when one
+    # record is stored many times, and no sort is needed, unlike round-robin.
+    return df.repartition(target, F.monotonically_increasing_id())
 
 
 def read_table_stream(
