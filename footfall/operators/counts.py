@@ -63,14 +63,6 @@ def door_counts(events: DataFrame, pane_ms: int = S.PANE_MS, time_col: str = "ev
     return counts.select(window_from_start(F.col("_ps"), pane_ms), "door_id", "count", "in_count", "out_count")
 
 
-def pane_bounds_ms(window: str = "window") -> list[Column]:
-    """The pane or horizon bounds in epoch milliseconds."""
-    return [
-        F.unix_millis(F.col(f"{window}.start")).alias("window_start_ms"),
-        F.unix_millis(F.col(f"{window}.end")).alias("window_end_ms"),
-    ]
-
-
 def window_totals(events: DataFrame, pane_ms: int = S.PANE_MS) -> DataFrame:
     """Total passages over all doors per pane, bounds in epoch milliseconds."""
     if events.isStreaming:

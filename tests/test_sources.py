@@ -40,6 +40,19 @@ def test_synthetic_events_survive_encode_and_parse(spark):
     assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, events.collect()))
 
 
+def test_synthetic_stream_matches_the_batch_generator(spark, scratch):
+    stream = synthetic.synthetic_event_stream(spark, rows_per_batch=300, seed=5)
+    q = (
+        stream.writeStream.format("memory").queryName("synthetic_events_test")
+        .option("checkpointLocation", scratch).trigger(availableNow=True).start()
+    )
+    q.awaitTermination(120)
+    q.stop()
+    got = spark.table("synthetic_events_test")
+    expected = synthetic.synthetic_events(spark, 300, seed=5)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_kafka_options():
     src = topic.kafka_source_options("kafka:9092", "doors", "flink")
     assert src["kafka.bootstrap.servers"] == "kafka:9092"
