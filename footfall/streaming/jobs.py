@@ -152,6 +152,12 @@ def start_door_stats_to_kafka(
     )
 
 
+def _finish(query: StreamingQuery) -> None:
+    """Wait for a run-to-completion query, then release its checkpoint."""
+    query.awaitTermination()
+    query.stop()
+
+
 def _run_to_folder(df: DataFrame, run_dir: str, mode: str = "append") -> DataFrame:
     out = f"{run_dir}/out"
     q = (
@@ -162,7 +168,7 @@ def _run_to_folder(df: DataFrame, run_dir: str, mode: str = "append") -> DataFra
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+    _finish(q)
     return df.sparkSession.read.parquet(out)
 
 
@@ -187,7 +193,7 @@ def door_stats_stream(spark: SparkSession, tables_dir: str, windows: Windows = W
     run = new_run_dir(spark, "door_stats_stream")
     records = _record_stream(spark, tables_dir, T.DOOR_RECORDS)
     q = start_door_stats_to_folder(records, f"{run}/{S.DEFAULT_STATS_TOPIC}", f"{run}/checkpoint", windows)
-    q.awaitTermination()
+    _finish(q)
     return spark.read.parquet(f"{run}/{S.DEFAULT_STATS_TOPIC}").select(*S.STAT_COLUMNS)
 
 
@@ -292,7 +298,7 @@ def events_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the door topic into an events table keyed by record id."""
     run = new_run_dir(spark, "events_landing")
     records = _record_stream(spark, tables_dir, T.DOOR_RECORDS)
-    land_events(records, f"{run}/events", f"{run}/quarantine", f"{run}/checkpoint").awaitTermination()
+    _finish(land_events(records, f"{run}/events", f"{run}/quarantine", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/events").select(*R.VALID_COLUMNS, "published_at")
 
 
@@ -324,7 +330,7 @@ def stats_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the statistics topic into a typed statistics table."""
     run = new_run_dir(spark, "stats_feed_ingest")
     records = _record_stream(spark, tables_dir, T.STAT_RECORDS)
-    ingest_stat_feed(records, f"{run}/feed", f"{run}/quarantine", f"{run}/checkpoint").awaitTermination()
+    _finish(ingest_stat_feed(records, f"{run}/feed", f"{run}/quarantine", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/feed").select(*SR.FEED_COLUMNS)
 
 
@@ -356,7 +362,7 @@ def upsert_counts(events: DataFrame, table_dir: str, staging_dir: str, checkpoin
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = C.door_counts(batch, pane_ms).withColumn("pane_day", _pane_day())
+        new = C.door_counts(batch, pane_ms).withColumn("pane_day", _pane_day()).persist()
         days = new.select("pane_day").distinct()
         stored = spark.read.parquet(table_dir)
         touched = stored.join(days, "pane_day", "left_semi")
@@ -368,6 +374,7 @@ def upsert_counts(events: DataFrame, table_dir: str, staging_dir: str, checkpoin
         stage = f"{staging_dir}/batch={batch_id}"
         merged.write.mode("overwrite").parquet(stage)
         write_counts_table(spark.read.parquet(stage), table_dir, batch_id)
+        new.unpersist()
 
     return (
         events.writeStream.foreachBatch(write)
@@ -384,5 +391,5 @@ def door_counts_upsert_stream(spark: SparkSession, tables_dir: str, pane_ms: int
     stored = C.merge_partials(T.read_table(spark, tables_dir, T.PARTIAL_COUNTS))
     write_counts_table(stored, table, -1)
     events = T.read_table_stream(spark, tables_dir, T.DOOR_EVENTS)
-    upsert_counts(events, table, f"{run}/staging", f"{run}/checkpoint", pane_ms).awaitTermination()
+    _finish(upsert_counts(events, table, f"{run}/staging", f"{run}/checkpoint", pane_ms))
     return spark.read.parquet(table).select(*C.COUNT_COLUMNS)
