@@ -15,15 +15,32 @@ from footfall import schemas as S
 LOG_APPEND_TIME = 1
 
 
-def kafka_source_options(brokers: str, topic: str, group: str) -> dict[str, str]:
-    """Options of a Kafka stream reading one topic; offsets live in the checkpoint."""
-    return {
+def kafka_source_options(
+    brokers: str,
+    topic: str,
+    group: str,
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+) -> dict[str, str]:
+    """Options of a Kafka stream reading one topic; offsets live in the checkpoint.
+
+    ``min_partitions`` splits topic partitions into more Spark tasks, so a
+    topic with few partitions is still decoded on every core.
+    ``max_offsets_per_trigger`` bounds each micro-batch, so a first run over a
+    long backlog proceeds in steps instead of one huge batch.
+    """
+    options = {
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "groupIdPrefix": group,
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
     }
+    if min_partitions:
+        options["minPartitions"] = str(int(min_partitions))
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    return options
 
 
 def kafka_sink_options(brokers: str, topic: str) -> dict[str, str]:
@@ -31,9 +48,14 @@ def kafka_sink_options(brokers: str, topic: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": brokers, "topic": topic}
 
 
-def read_kafka_stream(spark: SparkSession, brokers: str, topic: str, group: str) -> DataFrame:
+def read_kafka_stream(
+    spark: SparkSession, brokers: str, topic: str, group: str, max_offsets_per_trigger: int | None = None
+) -> DataFrame:
     """A Kafka topic as a stream of records with the record schema's columns."""
-    raw = spark.readStream.format("kafka").options(**kafka_source_options(brokers, topic, group)).load()
+    options = kafka_source_options(
+        brokers, topic, group, spark.sparkContext.defaultParallelism, max_offsets_per_trigger
+    )
+    raw = spark.readStream.format("kafka").options(**options).load()
     return raw.select(
         "key", "value", "topic", "partition", "offset", "timestamp", F.col("timestampType").alias("timestamp_type")
     )

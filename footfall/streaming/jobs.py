@@ -135,10 +135,11 @@ def start_door_stats_to_kafka(
     stats_topic: str = S.DEFAULT_STATS_TOPIC,
     checkpoint_dir: str | None = None,
     windows: Windows = Windows(),
+    max_offsets_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """The continuous job against Kafka: door topic in, stats topic out."""
     windows.check()
-    records = topic.read_kafka_stream(spark, brokers, events_topic, group)
+    records = topic.read_kafka_stream(spark, brokers, events_topic, group, max_offsets_per_trigger)
     stats = door_stats_of_records(records, windows)
     checkpoint = checkpoint_dir or f"{new_run_dir(spark, 'door_stats_stream')}/checkpoint"
     return (
