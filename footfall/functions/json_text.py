@@ -6,8 +6,6 @@ inside whole-stage code generation on the executors.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,36 +57,30 @@ def strict_object(text: Column) -> Column:
     return F.when(ok, parsed)
 
 
-@contextmanager
-def _duplicate_names_allowed(df: DataFrame):
-    spark = df.sparkSession
-    key = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+# Strict JSON for from_json: Spark's JSON reader otherwise accepts single quotes
+# and NaN/Infinity.
+STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_json_flag(df: DataFrame, text_col: str, name: str) -> DataFrame:
-    """Add a boolean column: the text is one well-formed JSON document.
+def is_json_document(text: Column) -> Column:
+    """True when the text is exactly one well-formed JSON document.
 
     Any JSON type counts, white space around it is allowed and so are repeated
-    names. ``parse_json`` binds the duplicate-name setting when the expression
-    enters the plan, so the column is attached while that setting is on.
+    names. The text is read strictly as the only element of an array, with
+    nested values copied as text (so repeated names inside them are kept, not
+    rejected); ``{"k":text}`` must also be an object, which catches a closing
+    bracket followed by more text. Flat objects skip that second pass.
     """
-    text = F.col(text_col)
-    with _duplicate_names_allowed(df):
-        parsed = F.try_parse_json(text)
-        flagged = df.withColumn(
-            name,
-            F.coalesce(parsed.isNotNull() & single_document(text), F.lit(False)),
-        )
-    return flagged
+    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS)
+    one = F.size(as_array) == 1
+    as_member = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}")))
+    checked = F.when(text.rlike(FLAT_OBJECT), one).otherwise(one & as_member.isNotNull())
+    return F.coalesce(checked, F.lit(False))
+
+
+def with_json_flag(df: DataFrame, text_col: str, name: str) -> DataFrame:
+    """Add a boolean column: the text is one well-formed JSON document."""
+    return df.withColumn(name, is_json_document(F.col(text_col)))
 
 
 def field(doc: Column, path: str) -> Column:

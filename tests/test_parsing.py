@@ -117,6 +117,11 @@ def test_decode_records_flags_json_documents(spark):
         (b"\xff", False),
         (None, False),
         (b"door=1", False),
+        (b"{'a':1}", False),
+        (b'{"a":"x\ty"}', False),  # a raw tab inside a string
+        (b'{"a":NaN}', False),
+        (b'{"a":1}] x}', False),
+        (b'{"a":{"b":1,"b":2}} ', True),
     ]
     decoded = R.decode_records(_records(spark, [c for c, _ in cases])).orderBy("offset").collect()
     for (payload, expected), row in zip(cases, decoded):
