@@ -1,9 +1,10 @@
 """Structured Streaming jobs.
 
-The continuous job reads the raw door topic, parses and deduplicates records,
-assigns event time from the payload with a watermark, and runs the three
-chained aggregations of ``operators.winners`` in append mode, so each pane and
-horizon is published once, when the watermark closes it, and never revised.
+The continuous job reads the raw door topic, parses records, assigns event
+time from the payload with a watermark, and runs chained aggregations in
+append mode: one record per (pane, record id), counts per (pane, door), then
+the pane and horizon levels of ``operators.winners``. Each pane and horizon is
+published once, when the watermark closes it, and never revised.
 
 The watermark is the latest valid event time seen minus a delay (default
 0 s: a pane closes once an event at or after its end arrives). Spark filters
