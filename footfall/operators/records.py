@@ -5,10 +5,9 @@ the same offsets twice stores identical copies; a producer that retries stores
 the same payload again under a new offset, which is a new record. So
 deduplication keys on the record id and never compares payloads.
 
-Parsing is strict about presence and loose about types, like the lenient JSON
-readers the job was first written with: a missing field or an unknown
-direction rejects the record, while ``"7"``, ``7.9`` and ``true`` read as door
-7, 7 and 1. Numbers that do not fit and duplicate names are rejected instead
+Parsing is strict about presence and loose about types, as lenient JSON
+readers are: a missing field or an unknown direction rejects the record,
+while ``"7"``, ``7.9`` and ``true`` read as door 7, 7 and 1. Numbers that do not fit and duplicate names are rejected instead
 of wrapped or overwritten.
 
 Every step is a built-in column expression. Records are parsed before they are

@@ -4,7 +4,7 @@ Every field is a hash of (seed, field name, row id), so the data does not
 depend on how Spark partitions the rows: the same seed always gives the same
 events. Doors are uniform in ``1..doors``, directions are in or out with equal
 odds, and event ``i`` happens at ``start_ms + i * interval_ms`` plus a jitter
-of 0 to 99 ms, like the one-event-per-second simulator the job was built with.
+of 0 to 99 ms: by default one event per second, like a single sensor feed.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall import schemas as S
 
-# Door count and time jitter of the original simulator.
+# Door count and time jitter of the generated feed.
 DOORS = 200
 JITTER_MS = 100
 
