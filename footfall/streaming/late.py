@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from footfall import schemas as S
 from footfall.sources import tables as T
 
+# Largest number of input splits whose per-split maxima are broadcast
+# (16 bytes each); beyond it the join shuffles instead.
+MAX_BROADCAST_SPLITS = 1_000_000
+
 LATE_COLUMNS = [
     "door_id",
     "event_type",
@@ -48,7 +52,10 @@ def late_events(events: DataFrame, pane_ms: int = S.PANE_MS, delay_ms: int = 0)
         F.max("_split_max").over(Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
     within = Window.partitionBy("_split").orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
-    seen = tagged.join(F.broadcast(before_split), "_split").withColumn(
+    # The split count is known before running: broadcast only below the bound.
+    if events.rdd.getNumPartitions() <= MAX_BROADCAST_SPLITS:
+        before_split = F.broadcast(before_split)
+    seen = tagged.join(before_split, "_split").withColumn(
         "_seen_us", F.greatest(F.col("_before"), F.max("_t_us").over(within))
     )
     pane_us = pane_ms * 1000
