@@ -182,11 +182,28 @@ def _record_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     return T.read_table_stream(spark, tables_dir, name, decode_partitions=spark.sparkContext.defaultParallelism)
 
 
-def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_event_stream(records: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+    """Typed valid events of a record stream, one per record id across micro-batches.
+
+    By default every record id ever seen stays in state, so a replay is
+    recognised however late it comes and no event is dropped. With
+    ``replay_horizon`` (for example ``"2 hours"``) state is bounded instead:
+    ids are kept until the broker timestamp watermark passes them by that
+    horizon (a replayed copy carries its original's timestamp), and records
+    whose broker timestamp is older than the watermark are dropped as late.
+    """
+    parsed = R.parse_values(records, "timestamp").where(F.col("error").isNull())
+    if replay_horizon:
+        once = parsed.withWatermark("timestamp", replay_horizon).dropDuplicatesWithinWatermark(S.RECORD_ID)
+    else:
+        once = parsed.dropDuplicates(S.RECORD_ID)
+    return once.select(*R.VALID_COLUMNS)
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str, replay_horizon: str | None = None) -> DataFrame:
     """Stream the raw door topic into typed valid events (one per record id)."""
     records = _record_stream(spark, tables_dir, T.DOOR_RECORDS)
-    parsed = R.parse_values(records).where(F.col("error").isNull())
-    events = parsed.dropDuplicates(S.RECORD_ID).select(*R.VALID_COLUMNS)
+    events = ingest_event_stream(records, replay_horizon)
     return _run_to_folder(events, new_run_dir(spark, "stream_ingest"))
 
 

@@ -50,6 +50,12 @@ def test_stream_ingest_and_landing_equal_valid_events(spark, odd):
     assert landed.count() == landed.select(*S.RECORD_ID).distinct().count()
 
 
+def test_stream_ingest_with_a_replay_horizon(spark, small):
+    # Replays follow their originals within minutes, so a day's horizon loses nothing here.
+    bounded = jobs.stream_ingest(spark, small, replay_horizon="1 day")
+    assert _multiset(bounded) == _multiset(batch.valid_events(spark, small))
+
+
 def test_landing_is_idempotent_under_replayed_batches(spark, small):
     run = new_run_dir(spark, "landing-test")
     records = T.read_table(spark, small, T.DOOR_RECORDS)
