@@ -181,8 +181,12 @@ def invalid_records(records: DataFrame) -> DataFrame:
 
 def reject_reasons(records: DataFrame) -> DataFrame:
     """Number of distinct rejected records per reason."""
-    rejected = parse_values(records).where(F.col("error").isNotNull()).select(*S.RECORD_ID, "error")
-    return dedupe_records(rejected).groupBy("error").agg(F.count(F.lit(1)).alias("records"))
+    rejected = parse_values(records).where(F.col("error").isNotNull())
+    coded = rejected.select(*S.RECORD_ID, _code(F.col("error"), REJECT_REASONS).alias("_error"))
+    # One row per record id on a fixed-width code (a hash aggregation), then per reason.
+    once = coded.groupBy(*S.RECORD_ID).agg(F.max("_error").alias("_error"))
+    per_reason = once.groupBy("_error").agg(F.count(F.lit(1)).alias("records"))
+    return per_reason.select(_decode(F.col("_error"), REJECT_REASONS).alias("error"), "records")
 
 
 def ingest_quality_report(records: DataFrame) -> DataFrame:
