@@ -11,6 +11,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the library from this checkout.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
+
 
 @pytest.fixture(scope="session")
 def spark():
