@@ -63,8 +63,13 @@ def _progress(words: Column) -> Column:
     return 2 * share / (a + F.sqrt(F.greatest(F.lit(0.0), a * a + 2 * (b - a) * share)))
 
 
-def schedule(documents: DataFrame, weights=cycling_weights) -> DataFrame:
-    """``documents`` with the words the mix takes of each and when.
+def word_count(text: Column) -> Column:
+    """Words between spaces, tabs and line ends; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
+
+
+def schedule(documents: DataFrame, size: Column, weights=cycling_weights) -> DataFrame:
+    """``documents``, as a struct ``row``, with the words the mix takes of each and when.
 
     Adds size, source_size, target (the source's), taken (words, repeats
     counted; the copy that reaches the target is cut there) and copies, an
@@ -73,14 +78,14 @@ def schedule(documents: DataFrame, weights=cycling_weights) -> DataFrame:
     """
     columns = documents.columns
     order = F.xxhash64("row.doc_id")
-    rows = documents.select(F.struct(*[documents[c] for c in columns]).alias("row"))
+    rows = documents.select(F.struct(*[documents[c] for c in columns]).alias("row"), size.alias("size"))
     rows = rows.select(
         "row",
         F.coalesce("row.source", F.lit("")).alias("_name"),
         F.col("row.source").isNull().alias("_none"),
         F.pmod(order, F.lit(RANGES)).alias("_range"),
         order.alias("_order"),
-        F.coalesce(F.regexp_count("row.text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
+        "size",
     )
     ranges = rows.groupBy("_name", "_none", "_range").agg(F.sum("size").alias("_words"))
     sources = ranges.groupBy("_name", "_none").agg(F.sum("_words").alias("source_size"))
@@ -104,7 +109,8 @@ def schedule(documents: DataFrame, weights=cycling_weights) -> DataFrame:
 
 def mixture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words the mix takes, in training order."""
-    planned = schedule(read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "source", "text"))
+    documents = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    planned = schedule(documents, F.col("words"))
     planned = planned.select("row.doc_id", "size", "source_size", "target", "taken", F.get("copies", F.lit(0))["position"].alias("position"))
     return planned.orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
@@ -115,5 +121,5 @@ def mix(documents: DataFrame) -> DataFrame:
     Documents stay whole: the copy that reaches its source's target is taken if
     at least half of it fits.
     """
-    planned = schedule(documents).select("row", "size", F.explode("copies").alias("copy")).where("2 * copy.words >= size")
+    planned = schedule(documents, word_count(documents["text"])).select("row", "size", F.explode("copies").alias("copy")).where("2 * copy.words >= size")
     return planned.orderBy("copy.position", "row.doc_id").select("row.*")
