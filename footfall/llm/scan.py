@@ -122,7 +122,9 @@ class Words:
         np.cumsum(self.code * up[:n], out=total[1:])
         return mix((total[size:] - total[:-size]) * down[: n - size + 1])
 
-    def whole(self, size: int) -> np.ndarray:
-        """Of each window of ``windows(size)``, whether it lies in one text."""
-        owner = np.repeat(np.arange(len(self.first) - 1), self.counts())
-        return owner[: max(0, len(owner) - size + 1)] == owner[size - 1 :]
+    def between(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the words from each ``first`` up to its ``end``."""
+        up, down = _WORD_POWERS.upto(len(self.code) + 1)
+        total = np.zeros(len(self.code) + 1, np.uint64)
+        np.cumsum(self.code * up[: len(self.code)], out=total[1:])
+        return mix((total[end] - total[first]) * down[first])
