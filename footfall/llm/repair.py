@@ -30,25 +30,31 @@ def compress(ids: np.ndarray, last: np.ndarray, first_new: int, highest: int, ro
     ``highest``.
     """
     rules = np.zeros((0, 2), ids.dtype)
+    code = np.uint32 if ids.itemsize == 2 else np.uint64
+    half, down = code(8 * ids.itemsize), code(16 * ids.itemsize - _SLOT_BITS)
+    spread = code(0x9E3779B97F4A7C15 >> (64 - 16 * ids.itemsize) | 1)
     for _ in range(rounds):
         free = min(RULES_PER_ROUND, highest + 1 - first_new - len(rules))
         if free <= 0 or len(ids) < 2:
             break
-        pair = (ids[:-1].astype(np.uint64) << np.uint64(32)) | ids[1:]
-        slot = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        pair = ids[:-1].astype(code) << half
+        pair |= ids[1:]
+        slot = (pair * spread) >> down
         slot[last[:-1]] = 0
         count = np.bincount(slot, minlength=1 << _SLOT_BITS)
         count[0] = 0
-        # Pairs in slots below the bar are rarer than those that fill the round.
-        bar = max(LEAST, int(np.partition(count, -free)[-free]))
-        at = np.flatnonzero((count >= bar)[slot])
-        frequent, often = np.unique(pair[at], return_counts=True)
-        chosen = frequent[np.argsort(-often, kind="stable")[:free]][: int((often >= LEAST).sum())]
-        if not len(chosen):
+        # The fullest slots, and of each the pair that stands for it; another frequent pair there waits for the next round.
+        full = np.flatnonzero(count >= max(LEAST, int(np.partition(count, -free)[-free])))[:free]
+        if not len(full):
             break
-        chosen.sort()
-        rule = np.minimum(np.searchsorted(chosen, pair[at]), len(chosen) - 1)
-        hit = chosen[rule] == pair[at]
+        rule_of = np.full(1 << _SLOT_BITS, -1, np.int32)
+        rule_of[full] = np.arange(len(full))
+        rule = rule_of[slot]
+        at = np.flatnonzero(rule >= 0)
+        rule, found = rule[at], pair[at]
+        chosen = np.zeros(len(full), code)
+        chosen[rule] = found
+        hit = chosen[rule] == found
         at, rule = at[hit], rule[hit]
         begins = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         run = np.repeat(begins, np.diff(begins, append=len(at)))
@@ -59,7 +65,7 @@ def compress(ids: np.ndarray, last: np.ndarray, first_new: int, highest: int, ro
         last[at] = last[at + 1]
         keep[at + 1] = False
         ids, last = ids[keep], last[keep]
-        rules = np.concatenate([rules, np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(ids.dtype)])
+        rules = np.concatenate([rules, np.stack([chosen >> half, chosen & ((code(1) << half) - code(1))], axis=1).astype(ids.dtype)])
     return ids, last, rules
 
 

@@ -23,11 +23,14 @@ ids follow each other.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,18 +47,18 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SHARD_IDS = 2_000_000
 #: Words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 _SHARDS = "part int, place int, before long, n_ids long, wide boolean, doc_ids binary, ends binary, first_new int, rules binary, sizes binary, sequence binary"
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_MARKS = ".,;:!?"
+#: An apostrophe can begin a word part, so it isn't among the marks that may follow a word.
+_MARKS = string.punctuation.replace("'", "")
 
 
-def _byte_letters() -> dict[int, str]:
-    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = (b for b in range(256) if b not in printable)
-    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
+def _byte_letters() -> str:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else the next from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return "".join(chr(b if b in printable else 256 + sum(x not in printable for x in range(b))) for b in range(256))
 
 
 class Encoder:
@@ -88,30 +91,39 @@ class Encoder:
         rest = []
         for word in words:
             body = word.rstrip(_MARKS)
-            if body.isalpha() and max(body) < "ɐ" and (body is word or len(body) == len(word) or word[len(body) :] in known):
+            tail = known.get(word[len(body) :])
+            if tail is not None and body.isalpha() and (body.isascii() or max(body) < "\u0250"):
                 low = body.lower()
-                ids = array(kind, [x.id for x in bpe(low if low.isascii() else low.encode().decode("latin-1").translate(letters))]).tobytes()
-                known[word] = ids + known[word[len(body) :]]
+                if not low.isascii():
+                    low = codecs.charmap_decode(low.encode(), "strict", letters)[0]
+                known[word] = array(kind, [x.id for x in bpe(low)]).tobytes() + tail
             else:
                 rest.append(word)
-        if rest:
-            known.update(zip(rest, self._whole(rest)))
+        for k in range(0, len(rest), 1000):
+            known.update(zip(rest[k : k + 1000], self._whole(rest[k : k + 1000])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._whole(texts)
         split = [text.replace("\n", " ").split(" ") for text in texts]
         known = self.known
-        if len(known) > REMEMBERED:
+        if len(known) > REMEMBERED or len(known) == 1:
             known.clear()
             known[""] = b""
-            known.update(zip(_MARKS, self._whole(list(_MARKS))))
+            tails = [mark * n for mark in _MARKS for n in (1, 2, 3)]
+            known.update(zip(tails, self._whole(tails)))
         new = set().union(*split).difference(known)
         if new:
             self._learn(list(new))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _encoder(config: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that later tasks know the earlier ones' words."""
+    return Encoder(config)
+
+
 def _shard(encoder: Encoder, part: int, place: int, before: int, doc_ids: list[int], packed: list[bytes]) -> pa.RecordBatch:
     kind = np.uint32 if encoder.wide else np.uint16
     ids = np.frombuffer(b"".join(packed), kind)
@@ -129,7 +141,7 @@ def _shard(encoder: Encoder, part: int, place: int, before: int, doc_ids: list[i
 def _encoded(config: Broadcast, end_id: int, shard_ids: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part = Encoder(config.value), TaskContext.get().partitionId()
+        encoder, part = _encoder(config.value), TaskContext.get().partitionId()
         end = array(encoder.kind, [end_id]).tobytes()
         place = before = held = 0
         doc_ids, packed = [], []
