@@ -7,6 +7,8 @@ scans prune the rest.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,21 +58,15 @@ def read_table_stream(
     tables_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
-    decode_partitions: int | None = None,
 ) -> DataFrame:
     """A stored table as a stream of new files, with the table's fixed schema.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` in ``tables_dir`` are
-    picked up as they appear; each file is read once (the checkpoint records
-    which ones were seen). ``decode_partitions`` deals each micro-batch's rows
-    over that many tasks, for folders that receive a few large files (a Kafka
-    source does the same with its ``minPartitions`` option).
+    The table is one file or a folder of part files; each file is read once, as
+    it appears (the checkpoint records which ones were seen). Rows are decoded
+    in the splits they are read in.
     """
-    reader = (
-        spark.readStream.schema(_STREAM_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(_STREAM_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(tables_dir)
-    return stream.repartition(int(decode_partitions)) if decode_partitions else stream
+    # A stream takes a single file only by a pattern; this one matches nothing but the table.
+    return reader.parquet(re.sub("t$", "[t]", table_path(tables_dir, name)))

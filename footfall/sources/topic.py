@@ -21,6 +21,7 @@ def kafka_source_options(
     group: str,
     min_partitions: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    starting_offsets: str = "earliest",
 ) -> dict[str, str]:
     """Options of a Kafka stream reading one topic; offsets live in the checkpoint.
 
@@ -28,13 +29,16 @@ def kafka_source_options(
     topic with few partitions is still decoded on every core.
     ``max_offsets_per_trigger`` bounds each micro-batch, so a first run over a
     long backlog proceeds in steps instead of one huge batch.
+    ``starting_offsets`` is where a new checkpoint begins: ``earliest``,
+    ``latest`` or Kafka's JSON of offsets. Offsets that the broker has lost make
+    the query fail instead of being skipped.
     """
     options = {
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "groupIdPrefix": group,
-        "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": "true",
     }
     if min_partitions:
         options["minPartitions"] = str(int(min_partitions))
@@ -49,11 +53,11 @@ def kafka_sink_options(brokers: str, topic: str) -> dict[str, str]:
 
 
 def read_kafka_stream(
-    spark: SparkSession, brokers: str, topic: str, group: str, max_offsets_per_trigger: int | None = None
+    spark: SparkSession, brokers: str, topic: str, group: str, max_offsets_per_trigger: int | None = None, starting_offsets: str = "earliest"
 ) -> DataFrame:
     """A Kafka topic as a stream of records with the record schema's columns."""
     options = kafka_source_options(
-        brokers, topic, group, spark.sparkContext.defaultParallelism, max_offsets_per_trigger
+        brokers, topic, group, spark.sparkContext.defaultParallelism, max_offsets_per_trigger, starting_offsets
     )
     raw = spark.readStream.format("kafka").options(**options).load()
     return raw.select(

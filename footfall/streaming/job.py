@@ -28,6 +28,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--pane-ms", type=int, default=S.PANE_MS)
     p.add_argument("--horizon-ms", type=int, default=S.HORIZON_MS)
     p.add_argument("--delay", default="0 seconds", help="watermark delay, e.g. '30 seconds'")
+    p.add_argument("--starting-offsets", default="earliest", help="where a new checkpoint begins: earliest, latest or Kafka's JSON of offsets")
     p.add_argument("--max-offsets-per-trigger", type=int, help="bound on records per micro-batch")
     p.add_argument("--source-folder", help="read record files from this folder instead of Kafka")
     p.add_argument("--sink-folder", help="publish to this Parquet folder instead of Kafka")
@@ -50,13 +51,14 @@ def main(argv: list[str] | None = None) -> None:
     else:
         query = jobs.start_door_stats_to_kafka(
             spark,
+            args.checkpoint,
             args.brokers,
             args.group,
             args.events_topic,
             args.stats_topic,
-            args.checkpoint,
             windows,
             args.max_offsets_per_trigger,
+            args.starting_offsets,
         )
     query.awaitTermination()
 

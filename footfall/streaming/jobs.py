@@ -19,8 +19,10 @@ below skip record ids that are already stored.
 from __future__ import annotations
 
 from dataclasses import dataclass
+import hashlib
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -130,25 +132,29 @@ def start_door_stats_to_folder(
 
 def start_door_stats_to_kafka(
     spark: SparkSession,
+    checkpoint_dir: str,
     brokers: str = S.DEFAULT_BROKERS,
     group: str = S.DEFAULT_GROUP,
     events_topic: str = S.DEFAULT_EVENTS_TOPIC,
     stats_topic: str = S.DEFAULT_STATS_TOPIC,
-    checkpoint_dir: str | None = None,
     windows: Windows = Windows(),
     max_offsets_per_trigger: int | None = None,
+    starting_offsets: str = "earliest",
 ) -> StreamingQuery:
-    """The continuous job against Kafka: door topic in, stats topic out."""
+    """The continuous job against Kafka: door topic in, stats topic out.
+
+    A restart with the same ``checkpoint_dir`` goes on where the job stopped; a
+    new one begins at ``starting_offsets``.
+    """
     windows.check()
-    records = topic.read_kafka_stream(spark, brokers, events_topic, group, max_offsets_per_trigger)
+    records = topic.read_kafka_stream(spark, brokers, events_topic, group, max_offsets_per_trigger, starting_offsets)
     stats = door_stats_of_records(records, windows)
-    checkpoint = checkpoint_dir or f"{new_run_dir(spark, 'door_stats_stream')}/checkpoint"
     return (
         stats_messages(stats, stats_topic)
         .select("key", "value")
         .writeStream.format("kafka")
         .options(**topic.kafka_sink_options(brokers, stats_topic))
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
         .start()
     )
@@ -178,32 +184,24 @@ def _run_to_folder(df: DataFrame, run_dir: str, mode: str = "append") -> DataFra
 
 
 def _record_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    # A topic folder delivers a few large files; decode each batch on every core.
-    return T.read_table_stream(spark, tables_dir, name, decode_partitions=spark.sparkContext.defaultParallelism)
+    return T.read_table_stream(spark, tables_dir, name)
 
 
-def ingest_event_stream(records: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+def ingest_event_stream(records: DataFrame) -> DataFrame:
     """Typed valid events of a record stream, one per record id across micro-batches.
 
-    By default every record id ever seen stays in state, so a replay is
-    recognised however late it comes and no event is dropped. With
-    ``replay_horizon`` (for example ``"2 hours"``) state is bounded instead:
-    ids are kept until the broker timestamp watermark passes them by that
-    horizon (a replayed copy carries its original's timestamp), and records
-    whose broker timestamp is older than the watermark are dropped as late.
+    Every record id ever seen stays in state, so a replay is recognised however
+    late it comes and no event is dropped. Where that grows too large, land the
+    events in a table instead (``land_events``), which looks ids up there.
     """
     parsed = R.parse_values(records, "timestamp").where(F.col("error").isNull())
-    if replay_horizon:
-        once = parsed.withWatermark("timestamp", replay_horizon).dropDuplicatesWithinWatermark(S.RECORD_ID)
-    else:
-        once = parsed.dropDuplicates(S.RECORD_ID)
-    return once.select(*R.VALID_COLUMNS)
+    return parsed.dropDuplicates(S.RECORD_ID).select(*R.VALID_COLUMNS)
 
 
-def stream_ingest(spark: SparkSession, tables_dir: str, replay_horizon: str | None = None) -> DataFrame:
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw door topic into typed valid events (one per record id)."""
     records = _record_stream(spark, tables_dir, T.DOOR_RECORDS)
-    events = ingest_event_stream(records, replay_horizon)
+    events = ingest_event_stream(records)
     return _run_to_folder(events, new_run_dir(spark, "stream_ingest"))
 
 
@@ -282,11 +280,24 @@ def append_new_records(batch: DataFrame, table_dir: str, first_batch: bool) -> N
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to ``path``; any other failure to read it is raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def _read_or_empty(like: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` with the columns of ``like``; no rows if none was ever written."""
+    spark = like.sparkSession
+    return spark.read.parquet(path).select(*like.columns) if _table_exists(spark, path) else spark.createDataFrame([], like.schema)
+
+
+def _landed(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("error").isNull()).select(*R.VALID_COLUMNS, F.col("timestamp").alias("published_at"))
 
 
 def land_events(records: DataFrame, events_dir: str, quarantine_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -297,9 +308,7 @@ def land_events(records: DataFrame, events_dir: str, quarantine_dir: str, checkp
         spark = batch.sparkSession
         # Both outputs read the parsed batch; keep it for the batch's duration.
         batch.persist()
-        good = batch.where(F.col("error").isNull()).select(
-            *R.VALID_COLUMNS, F.col("timestamp").alias("published_at")
-        )
+        good = _landed(batch)
         bad = batch.where(F.col("error").isNotNull()).select(*S.RECORD_ID, "key", "value", "timestamp", "error")
         append_new_records(good, events_dir, not _table_exists(spark, events_dir))
         append_new_records(bad, quarantine_dir, not _table_exists(spark, quarantine_dir))
@@ -318,7 +327,15 @@ def events_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "events_landing")
     records = _record_stream(spark, tables_dir, T.DOOR_RECORDS)
     _finish(land_events(records, f"{run}/events", f"{run}/quarantine", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/events").select(*R.VALID_COLUMNS, "published_at")
+    like = _landed(R.parse_values(spark.createDataFrame([], S.RECORD_SCHEMA), "timestamp"))
+    return _read_or_empty(like, f"{run}/events")
+
+
+def _fed(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("error").isNull()).select(
+        *S.RECORD_ID,
+        *[F.col("timestamp").alias(c) if c == "published_at" else F.col(c) for c in SR.FEED_COLUMNS if c not in ("partition", "offset")],
+    )
 
 
 def ingest_stat_feed(records: DataFrame, feed_dir: str, quarantine_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -328,10 +345,7 @@ def ingest_stat_feed(records: DataFrame, feed_dir: str, quarantine_dir: str, che
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        good = batch.where(F.col("error").isNull()).select(
-            *S.RECORD_ID,
-            *[F.col("timestamp").alias(c) if c == "published_at" else F.col(c) for c in SR.FEED_COLUMNS if c not in ("partition", "offset")],
-        )
+        good = _fed(batch)
         bad = batch.where(F.col("error").isNotNull()).select(*S.RECORD_ID, "key", "value", "timestamp", "error")
         append_new_records(good, feed_dir, not _table_exists(spark, feed_dir))
         append_new_records(bad, quarantine_dir, not _table_exists(spark, quarantine_dir))
@@ -350,14 +364,16 @@ def stats_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stats_feed_ingest")
     records = _record_stream(spark, tables_dir, T.STAT_RECORDS)
     _finish(ingest_stat_feed(records, f"{run}/feed", f"{run}/quarantine", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/feed").select(*SR.FEED_COLUMNS)
+    like = _fed(SR.parse_stat_values(spark.createDataFrame([], S.RECORD_SCHEMA), "timestamp"))
+    return _read_or_empty(like.select(*SR.FEED_COLUMNS), f"{run}/feed")
 
 
 # --- counts table kept current by a stream ----------------------------------------------
 
 
 def _pane_day(window: str = "window") -> F.Column:
-    return F.to_date(F.col(f"{window}.start")).alias("pane_day")
+    """The pane's UTC day, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(f"{window}.start") / 86_400_000_000).cast("int")).alias("pane_day")
 
 
 def write_counts_table(counts: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -375,25 +391,23 @@ def upsert_counts(events: DataFrame, table_dir: str, staging_dir: str, checkpoin
     """Add each micro-batch's per-(pane, door) counts to a stored counts table.
 
     The table is partitioned by the pane's day; a batch rewrites only the days
-    it touches. Each day records the last batch applied to it, so a batch
-    replayed after a failure skips the days it already updated.
+    it touches. The merged days are staged first, in a folder that belongs to
+    the checkpoint. A batch that is replayed after a failure finds them there and
+    writes the same days again, so it is neither lost nor added twice. A new
+    checkpoint starts afresh: its events are new.
     """
 
+    owner = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = C.door_counts(batch, pane_ms).withColumn("pane_day", _pane_day()).persist()
-        days = new.select("pane_day").distinct()
-        stored = spark.read.parquet(table_dir)
-        touched = stored.join(days, "pane_day", "left_semi")
-        done_days = touched.where(F.col("applied_batch") >= batch_id).select("pane_day").distinct()
-        new = new.join(done_days, "pane_day", "left_anti")
-        touched = touched.join(done_days, "pane_day", "left_anti")
-        merged = C.merge_counts(touched, new)
-        # Stage the merged days first: the table cannot be overwritten while it is read.
-        stage = f"{staging_dir}/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(stage)
+        stage = f"{staging_dir}/{owner}/batch={batch_id}"
+        if not _table_exists(spark, stage):
+            new = C.door_counts(batch, pane_ms).withColumn("pane_day", _pane_day()).persist()
+            touched = spark.read.parquet(table_dir).join(new.select("pane_day").distinct(), "pane_day", "left_semi")
+            C.merge_counts(touched, new).write.mode("overwrite").parquet(stage)
+            new.unpersist()
         write_counts_table(spark.read.parquet(stage), table_dir, batch_id)
-        new.unpersist()
 
     return (
         events.writeStream.foreachBatch(write)

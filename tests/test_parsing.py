@@ -31,6 +31,7 @@ EVENT_CASES = [
     (b'{"doorId":7.9,"eventType":"in","timestamp":12}', (7, "in", 12)),
     (b'{"doorId":-7.9,"eventType":"in","timestamp":12}', (-7, "in", 12)),
     (b'{"doorId":"7.9","eventType":"in","timestamp":12}', (7, "in", 12)),
+    (b'{"doorId":"7\\n","eventType":"in","timestamp":12}', (0, "in", 12)),
     (b'{"doorId":"1e1","eventType":"in","timestamp":12}', (10, "in", 12)),
     (b'{"doorId":true,"eventType":"in","timestamp":12}', (1, "in", 12)),
     (b'{"doorId":false,"eventType":"in","timestamp":12}', (0, "in", 12)),

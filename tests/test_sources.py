@@ -57,6 +57,8 @@ def test_kafka_options():
     src = topic.kafka_source_options("kafka:9092", "doors", "flink")
     assert src["kafka.bootstrap.servers"] == "kafka:9092"
     assert src["subscribe"] == "doors" and src["groupIdPrefix"] == "flink"
+    assert src["failOnDataLoss"] == "true" and src["startingOffsets"] == "earliest"
+    assert topic.kafka_source_options("k:1", "doors", "flink", starting_offsets="latest")["startingOffsets"] == "latest"
     assert "minPartitions" not in src and "maxOffsetsPerTrigger" not in src
     bounded = topic.kafka_source_options("kafka:9092", "doors", "flink", 64, 1_000_000)
     assert bounded["minPartitions"] == "64" and bounded["maxOffsetsPerTrigger"] == "1000000"

@@ -50,10 +50,20 @@ def test_stream_ingest_and_landing_equal_valid_events(spark, odd):
     assert landed.count() == landed.select(*S.RECORD_ID).distinct().count()
 
 
-def test_stream_ingest_with_a_replay_horizon(spark, small):
-    # Replays follow their originals within minutes, so a day's horizon loses nothing here.
-    bounded = jobs.stream_ingest(spark, small, replay_horizon="1 day")
-    assert _multiset(bounded) == _multiset(batch.valid_events(spark, small))
+def test_streams_read_part_files_and_no_neighbour(spark, small, scratch):
+    events = T.read_table(spark, small, T.DOOR_EVENTS)
+    events.repartition(5).write.parquet(f"{scratch}/{T.DOOR_EVENTS}.parquet")
+    T.read_table(spark, small, T.PARTIAL_COUNTS).repartition(3).write.parquet(f"{scratch}/{T.PARTIAL_COUNTS}.parquet")
+    events.limit(50).write.parquet(f"{scratch}/{T.DOOR_EVENTS}_old.parquet")
+    T.read_table(spark, small, T.DOOR_RECORDS).repartition(4).write.parquet(f"{scratch}/{T.DOOR_RECORDS}.parquet")
+    assert _multiset(jobs.door_counts_upsert_stream(spark, scratch)) == _multiset(batch.door_counts_update(spark, small))
+    assert _multiset(jobs.stream_ingest(spark, scratch)) == _multiset(batch.valid_events(spark, small))
+
+
+def test_landing_without_valid_records_is_empty(spark, small, scratch):
+    records = T.read_table(spark, small, T.DOOR_RECORDS)
+    records.withColumn("value", F.lit(b"no json")).write.parquet(f"{scratch}/{T.DOOR_RECORDS}.parquet")
+    assert jobs.events_landing(spark, scratch).count() == 0
 
 
 def test_landing_is_idempotent_under_replayed_batches(spark, small):
