@@ -36,6 +36,8 @@ GRAM = 5
 MAX_EXAMPLES = 8000
 #: Grams that are terms of their own.
 TERMS = 256
+#: How many standard errors apart a term's rates in toxic and clean examples are, at least.
+SIGNAL = 3.0
 NEIGHBOURS = 15
 #: Scores from here on count as toxic.
 THRESHOLD = 0.3
@@ -188,7 +190,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLE
     mean = (F.col("toxic_rate") + F.col("clean_rate")) / (toxic + clean)
     spread = F.sqrt((F.col("squares") / (toxic + clean) - mean * mean) * (1 / toxic + 1 / clean) + 1e-6)
     signal = (F.col("toxic_rate") / toxic - F.col("clean_rate") / clean) / spread
-    chosen = sums.where(F.col("docs") >= max(2, (toxic + clean) // 500)).select("gram", F.round(signal, 6).alias("signal")).where("signal > 0")
+    chosen = sums.where(F.col("docs") >= max(2, (toxic + clean) // 500)).select("gram", F.round(signal, 6).alias("signal")).where(F.col("signal") >= SIGNAL)
     grams = np.array([r[0] for r in chosen.orderBy(F.desc("signal"), "gram").limit(terms).select("gram").collect()], np.int64)
     found = Terms(grams)
     counted = documents.select("text").mapInArrow(_document_counts(spark.sparkContext.broadcast(found)), "term long, docs long").groupBy("term").agg(F.sum("docs"))
