@@ -11,10 +11,10 @@ prefixes.
 * Two groups are candidates if their prefixes share a hash and their sizes and
   the hash's places allow enough overlap. Groups are then expanded to their
   different sets, and each pair is verified on the whole sets.
-* First every group is compared with the smallest group that shares a hash, so
-  the pairs grow with the prefixes and not with their square. That joins most
-  copies into components. Then all other candidate pairs that lie in different
-  components are compared, so no link that could join two of them is missed.
+* First every set is compared with only one of those that share a hash with it,
+  so the pairs grow with the prefixes and not with their square. That joins most
+  copies into components. Then all candidate pairs that still lie in different
+  components are compared, so no link is missed that could join two of them.
 
 Texts without words, null among them, have empty sets and are linked with nothing.
 """
@@ -34,14 +34,19 @@ from pyspark.sql.types import BooleanType
 from footfall.llm import scan
 from footfall.llm.components import components
 from footfall.llm.tables import DOCUMENTS, read_table, stored
+from footfall.llm.taken_places import is_set, often_taken, places
 
 #: Words in a shingle; a shorter text is one shingle.
 SHINGLE = 5
 #: Least similarity of linked documents, as a fraction.
 SIMILAR = (75, 100)
-#: Common shingles that are told apart by the order. It changes speed only.
-COMMON = 50_000
+#: Shingles in so many documents come last in the order. It changes speed only.
+COMMON = 3
 
+#: Ids of documents to verify are sent to all tasks up to this number; beyond it the texts are shuffled to them.
+BROADCAST_IDS = 1_000_000
+
+_HALF = np.uint64(1 << 63)
 _TOKEN = np.uint64((1 << 48) - 1)
 
 
@@ -57,14 +62,10 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield i + k, np.unique(by_size[size][first : first + n - size + 1]) if n else np.zeros(0, np.uint64)
 
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that at least one in a hundred of a batch's texts holds."""
-    for batch in batches:
-        held = [s for _, s in shingle_sets(batch.column(0))]
-        if held:
-            token, count = np.unique(np.concatenate(held), return_counts=True)
-            often = count >= max(3, len(held) // 100)
-            yield pa.RecordBatch.from_arrays([pa.array(token[often].view(np.int64)), pa.array(count[often])], ["token", "docs"])
+def _low_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's hashes in the lower half, where prefixes lie, without their first bit."""
+    for _, tokens in shingle_sets(texts):
+        yield tokens[: np.searchsorted(tokens, _HALF)] << np.uint64(1)
 
 
 def _prefix_length(n: int) -> int:
@@ -72,9 +73,9 @@ def _prefix_length(n: int) -> int:
     return n - -(-part * n // whole) + 1
 
 
-def _prefixes(common: Broadcast):
+def _prefixes(often: Broadcast):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late = common.value
+        held = often.value
         for batch in batches:
             ids, rows = batch.column("doc_id"), []
             for k, tokens in shingle_sets(batch.column("text")):
@@ -82,8 +83,9 @@ def _prefixes(common: Broadcast):
                 if not n:
                     rows.append((0, b"", b"", []))
                     continue
-                at = np.minimum(np.searchsorted(late, tokens), len(late) - 1) if len(late) else None
-                is_late = late[at] == tokens if len(late) else np.zeros(n, bool)
+                low = int(np.searchsorted(tokens, _HALF))
+                is_late = np.zeros(n, bool)
+                is_late[:low] = is_set(held, places(tokens[:low] << np.uint64(1)))
                 prefix = np.concatenate([tokens[~is_late], tokens[is_late]])[: _prefix_length(n)]
                 rows.append((n, hashlib.blake2b(tokens.tobytes(), digest_size=16).digest(), hashlib.blake2b(prefix.tobytes() + n.to_bytes(8, "little"), digest_size=16).digest(), (prefix & _TOKEN).view(np.int64)))
             n, same, alike, prefix = zip(*rows) if rows else ((), (), (), ())
@@ -119,25 +121,65 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
 def _may_overlap(n, at, m, other) -> F.Column:
     """Whether sets of n and m hashes that share the ones at these places can be similar enough."""
     part, whole = SIMILAR
-    rest = F.least(n - at, m - other)
-    return (part * F.greatest(n, m) <= whole * F.least(n, m)) & ((part + whole) * rest >= part * (n + m))
+    most = F.least(at, other) + F.least(n - at, m - other)
+    return (part * F.greatest(n, m) <= whole * F.least(n, m)) & ((part + whole) * most >= part * (n + m))
+
+
+def _enough_shared(n, m, shared) -> F.Column:
+    """Whether sets of n and m hashes whose prefixes share this many can be similar enough.
+
+    Up to the end of the prefix that ends first in the order, ``shared`` counts
+    every common hash; what follows is no longer than that set's rest.
+    """
+    part, whole = SIMILAR
+    rest = F.ceil(part * F.greatest(n, m) / whole) - 1
+    return (part + whole) * (shared + rest) >= part * (n + m)
 
 
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Those ``pairs`` (a, b) of documents whose whole sets are similar."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near_duplicate_ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
     sets = stored(documents.join(ids, "doc_id", "left_semi").mapInArrow(_packed_sets, "doc_id long, held binary"), "near_duplicate_sets")
     both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("held").alias("right")), "b").join(sets.select(F.col("doc_id").alias("a"), F.col("held").alias("left")), "a")
     return both.where(_similar("left", "right")).select("a", "b")
 
 
+_PLACED = ["component", "set_id", "n", "at"]
+
+
+def _labelled(sets: DataFrame, joined: DataFrame) -> DataFrame:
+    return sets.join(joined, sets["set_id"] == joined["node"], "left").select("group_id", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
+
+
+def _apart(shared: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
+    """The places of tokens that still stand in several components, by set."""
+    placed = shared.join(_labelled(sets, joined), "group_id").select("token", *_PLACED)
+    split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
+    return stored(placed.join(split, "token"), "near_duplicate_places")
+
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """Pairs in different components that share enough tokens, from rows for each token that two sets share."""
+    apart = met.where((F.col("component") != F.col("other_component")) & _may_overlap(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at")))
+    shared = apart.groupBy(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"), "n", "other_n").agg(F.count("*").alias("shared"))
+    return shared.where(_enough_shared(F.col("n"), F.col("other_n"), F.col("shared"))).select("a", "b")
+
+
+def _within_groups(sets: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs of sets with equal prefixes that are still in different components."""
+    placed = _labelled(sets, joined)
+    several = placed.groupBy("group_id").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("group_id")
+    placed = placed.join(several, "group_id")
+    other = placed.select("group_id", F.col("set_id").alias("other"), F.col("component").alias("apart"))
+    return placed.join(other, "group_id").where((F.col("set_id") < F.col("other")) & (F.col("component") != F.col("apart"))).select(F.col("set_id").alias("a"), F.col("other").alias("b"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per document (doc_id, text): ``n_shingles`` and ``component_id``, the smallest id it is linked to directly or through others."""
-    spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
-    common = documents.select("text").mapInArrow(_common, "token long, docs long").groupBy("token").agg(F.sum("docs").alias("docs"))
-    common = np.array([r[0] for r in common.orderBy(F.desc("docs"), "token").limit(COMMON).select("token").collect()], np.int64)
-    held = spark.sparkContext.broadcast(np.sort(common.view(np.uint64)))
+    held = often_taken(documents.select("text"), _low_shingles, COMMON)
     cut = stored(documents.mapInArrow(_prefixes(held), "doc_id long, n_shingles long, same binary, alike binary, prefix array<long>"), "near_duplicate_prefixes")
 
     # One document for each different set; its group's smallest id stands for the group.
@@ -148,26 +190,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     leaders = sets.where("set_id = group_id").select("group_id")
     tokens = worded.join(leaders, worded["doc_id"] == leaders["group_id"]).select("group_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "token"))
-    shared = tokens.groupBy("token").agg(F.min("group_id").alias("hub"), F.count("*").alias("groups")).where("groups > 1")
+    shared = tokens.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     shared = stored(tokens.join(shared, "token"), "near_duplicate_tokens")
 
-    hubs = shared.where("group_id = hub").select("token", F.col("n").alias("m"), F.col("at").alias("place"))
-    near = shared.where("group_id > hub").join(hubs, "token").where(_may_overlap(F.col("n"), F.col("at"), F.col("m"), F.col("place"))).select("hub", "group_id").distinct()
-    near = near.union(sets.where("set_id > group_id").select("group_id", "group_id").distinct())
-    pairs = near.join(sets.select("group_id", "set_id"), "group_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).where("a <> b")
-    pairs = stored(pairs, "near_duplicate_pairs")
-    links = stored(_verified(pairs, documents), "near_duplicate_links")
-    joined = components(links)
-
-    placed = sets.join(joined, sets["set_id"] == joined["node"], "left").select("group_id", "set_id", F.coalesce("component", "set_id").alias("component"))
-    rest = shared.where("groups > 2").join(placed, "group_id").select("token", "n", "at", "set_id", "component")
-    split = rest.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
-    rest = stored(rest.join(split, "token"), "near_duplicate_rest")
-    other = rest.select("token", F.col("n").alias("m"), F.col("at").alias("place"), F.col("set_id").alias("other"), F.col("component").alias("apart"))
-    crossing = rest.join(other, "token").where((F.col("set_id") < F.col("other")) & (F.col("component") != F.col("apart")) & _may_overlap(F.col("n"), F.col("at"), F.col("m"), F.col("place")))
-    crossing = stored(crossing.select(F.col("set_id").alias("a"), F.col("other").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"), "near_duplicate_pairs")
-    if not crossing.isEmpty():
-        joined = components(joined.select(F.col("component").alias("a"), F.col("node").alias("b")).union(_verified(crossing, documents)))
+    # A star: each set against one of its token's, which joins most copies.
+    alone = sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
+    members = sets.where("set_id > group_id").select(F.col("group_id").alias("a"), F.col("set_id").alias("b"))
+    rest = _apart(shared, sets, alone)
+    hubs = rest.groupBy("token").agg(F.min(F.struct(*_PLACED)).alias("hub"))
+    star = _candidates(rest.join(hubs, "token").select("*", *[F.col(f"hub.{c}").alias(f"other_{c}") for c in _PLACED]))
+    joined = components(_verified(star.union(members), documents))
+
+    # All other candidates in different components. What two sets share is all here, so the count is exact.
+    rest = _apart(shared, sets, joined)
+    others = rest.select("token", *[F.col(c).alias(f"other_{c}") for c in _PLACED])
+    pairs = stored(_candidates(rest.join(others, "token").where("set_id < other_set_id")).union(_within_groups(sets, joined)), "near_duplicate_pairs")
+    if not pairs.isEmpty():
+        joined = components(joined.select(F.col("component").alias("a"), F.col("node").alias("b")).union(_verified(pairs, documents)))
 
     named = sets.join(joined, sets["set_id"] == joined["node"], "left").select("same", F.coalesce("component", "set_id").alias("component"))
     # Empty sets have no other to look up; their own ids keep them spread over the tasks.

@@ -29,13 +29,12 @@ from pyspark.sql import functions as F
 from footfall.llm import scan
 from footfall.llm.repeats import later_occurrences
 from footfall.llm.tables import DOCUMENTS, read_table, stored
+from footfall.llm.taken_places import is_set, often_taken, places
 
 WINDOW = 100
 #: Bytes in the strings that name windows. A window has 65 of them.
 GRAM = 36
 
-#: The map of names has 2**28 places, in 64 parts.
-_MAP_BITS, _PARTS = 28, 64
 _PLACE_BITS = 26
 _CODES = scan.mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _POWERS = scan._Powers(0xC2B2AE3D27D4EB4F)
@@ -81,26 +80,9 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams[place], held.between(first, last + WINDOW), text[first], first, last
 
 
-def _slots(names: np.ndarray) -> np.ndarray:
-    return (names >> np.uint64(64 - _MAP_BITS)).astype(np.uint32)
-
-
-def _name_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """By part of the map: the places that names take, twice those that are taken twice."""
-    for batch in batches:
-        found = [_slots(_stretches(data, offsets)[0]) for _, _, data, offsets in scan.chunks(batch.column("text"))]
-        slot, times = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint32), return_counts=True)
-        slot = np.repeat(slot, np.minimum(times, 2))
-        edges = np.searchsorted(slot, np.arange(_PARTS + 1, dtype=np.uint64) << np.uint64(_MAP_BITS - 6))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(_PARTS, dtype=np.int32)), pa.array([slot[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())], ["part", "slots"])
-
-
-def _taken_twice(part: pa.Table) -> pa.Table:
-    slots = np.frombuffer(b"".join(part["slots"].to_pylist()), np.uint32)
-    slots = np.sort(slots) & np.uint32((1 << (_MAP_BITS - 6)) - 1)
-    taken = np.zeros(1 << (_MAP_BITS - 6), bool)
-    taken[slots[1:][slots[1:] == slots[:-1]]] = True
-    return pa.table([part["part"].slice(0, 1), pa.array([np.packbits(taken, bitorder="little").tobytes()], pa.binary())], ["part", "slots"])
+def _names(texts: pa.Array) -> Iterator[np.ndarray]:
+    for _, _, data, offsets in scan.chunks(texts):
+        yield _stretches(data, offsets)[0]
 
 
 _ROWS = "name long, key long, doc_id long, first int, last int"
@@ -108,13 +90,12 @@ _ROWS = "name long, key long, doc_id long, first int, last int"
 
 def _shared_stretches(held: Broadcast):
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice = np.frombuffer(held.value, np.uint8)
+        twice = held.value
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for i, _, data, offsets in scan.chunks(batch.column("text")):
                 names, keys, text, first, last = _stretches(data, offsets)
-                slot = _slots(names)
-                keep = np.flatnonzero(twice[slot >> np.uint32(3)] >> (slot & np.uint32(7)).astype(np.uint8) & 1)
+                keep = np.flatnonzero(is_set(twice, places(names)))
                 text, begin = text[keep], offsets[text[keep]]
                 columns = [names[keep].view(np.int64), keys[keep].view(np.int64), ids[i + text].astype(np.int64), (first[keep] - begin).astype(np.int32), (last[keep] - begin).astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["name", "key", "doc_id", "first", "last"])
@@ -159,9 +140,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     """Per document (doc_id, text): n_bytes, n_removed, n_spans (runs of removed bytes) and the ``kept`` bytes."""
     documents = documents.select("doc_id", "text")
     long = documents.where(F.octet_length("text") >= WINDOW)
-    parts = long.select("text").mapInArrow(_name_slots, "part int, slots binary").groupBy("part").applyInArrow(_taken_twice, "part int, slots binary")
-    by_part = {r["part"]: bytes(r["slots"]) for r in parts.collect()}
-    twice = documents.sparkSession.sparkContext.broadcast(b"".join(by_part.get(p, bytes(1 << (_MAP_BITS - 9))) for p in range(_PARTS)))
+    twice = often_taken(long.select("text"), _names, 2)
     stretches = stored(long.mapInArrow(_shared_stretches(twice), _ROWS), "repeated_bytes_stretches")
 
     later = later_occurrences(stretches, "doc_id", "first").select("doc_id", "first", "last")
