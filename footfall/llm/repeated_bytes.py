@@ -11,7 +11,8 @@ needs no full suffix order, but one row for each byte would be far too many:
 * A compact map of the names that occur twice drops nearly all other stretches.
 * Stretches with equal bytes are grouped. All but the first are repeated whole.
 * Where stretches share a name but not all bytes, repeated text begins or ends.
-  Only the first of each different stretch there is taken apart into windows.
+  Only the first of each different stretch there is taken apart, first into parts
+  of ``PART`` windows, which are grouped in the same way, then into windows.
 
 Null and empty texts, and texts shorter than a window, stay as they are.
 """
@@ -34,6 +35,8 @@ from footfall.llm.taken_places import is_set, often_taken, places
 WINDOW = 100
 #: Bytes in the strings that name windows. A window has 65 of them.
 GRAM = 36
+#: Windows in the parts that stretches are first taken apart into.
+PART = 8
 
 _PLACE_BITS = 26
 _CODES = scan.mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -57,10 +60,10 @@ class Bytes:
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(name, hash of the bytes, text, first window, last window) of each stretch; windows by where they start."""
+    """(name, hash of the bytes, text, first window, last window, place of the naming string) of each stretch; windows by where they start."""
     if len(data) < WINDOW:
         empty = np.zeros(0, np.int64)
-        return empty.view(np.uint64), empty.view(np.uint64), empty, empty, empty
+        return empty.view(np.uint64), empty.view(np.uint64), empty, empty, empty, empty
     held = Bytes(data)
     grams = held.every(GRAM)
     # The hash in the high bits, the place below: the leftmost wins a tie.
@@ -77,7 +80,8 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     ends[:-1] &= begins[1:] | ~inside[1:]
     last = np.flatnonzero(ends)
     place = first + ((least[first] - first.astype(np.uint64)) & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
-    return grams[place], held.between(first, last + WINDOW), text[first], first, last
+    # The smallest of many hashes are small; mixing spreads the names again.
+    return scan.mix(grams[place]), held.between(first, last + WINDOW), text[first], first, last, place
 
 
 def _names(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -85,7 +89,12 @@ def _names(texts: pa.Array) -> Iterator[np.ndarray]:
         yield _stretches(data, offsets)[0]
 
 
-_ROWS = "name long, key long, doc_id long, first int, last int"
+_ROWS = "name long, key long, doc_id long, first int, last int, at int"
+
+
+def _rows(names: np.ndarray, keys: np.ndarray, ids: np.ndarray, *places: np.ndarray) -> pa.RecordBatch:
+    columns = [names.view(np.int64), keys.view(np.int64), ids.astype(np.int64), *[p.astype(np.int32) for p in places]]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["name", "key", "doc_id", "first", "last", "at"])
 
 
 def _shared_stretches(held: Broadcast):
@@ -94,25 +103,41 @@ def _shared_stretches(held: Broadcast):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for i, _, data, offsets in scan.chunks(batch.column("text")):
-                names, keys, text, first, last = _stretches(data, offsets)
+                names, keys, text, *found = _stretches(data, offsets)
                 keep = np.flatnonzero(is_set(twice, places(names)))
-                text, begin = text[keep], offsets[text[keep]]
-                columns = [names[keep].view(np.int64), keys[keep].view(np.int64), ids[i + text].astype(np.int64), (first[keep] - begin).astype(np.int32), (last[keep] - begin).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["name", "key", "doc_id", "first", "last"])
+                text = text[keep]
+                yield _rows(names[keep], keys[keep], ids[i + text], *[f[keep] - offsets[text] for f in found])
 
     return shared
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of the given stretches of each text."""
-    for batch in batches:
-        ids, spans = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("spans")
-        for i, j, data, offsets in scan.chunks(batch.column("text")):
-            held = Bytes(data)
-            for k in range(i, j):
-                at = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans[k].as_py()]))
-                begin = at + offsets[k - i]
-                yield pa.RecordBatch.from_arrays([pa.array(held.between(begin, begin + WINDOW).view(np.int64)), pa.array(np.full(len(at), ids[k], np.int64)), pa.array(at.astype(np.int32))], ["key", "doc_id", "first"])
+def _parts(size: int):
+    """Takes the ``spans`` of each text apart into stretches of at most ``size`` windows.
+
+    A window's part follows from its distance to the string that names it, so
+    equal windows lie in equal parts. A part is named by the bytes that all its
+    possible windows share.
+    """
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, spans = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("spans")
+            row = np.repeat(np.arange(len(ids)), spans.value_lengths().to_numpy(zero_copy_only=False))
+            fields = [f.to_numpy(zero_copy_only=False).astype(np.int64) for f in spans.flatten().flatten()]
+            for i, j, data, offsets in scan.chunks(batch.column("text")):
+                held, (a, b) = Bytes(data), np.searchsorted(row, [i, j])
+                text = row[a:b] - i
+                first, last, at = [f[a:b] + offsets[text] for f in fields]
+                number = (at - first) // size - (at - last) // size + 1
+                span = np.repeat(np.arange(b - a), number)
+                nearest = ((at - last) // size)[span] + np.arange(len(span)) - np.repeat(np.cumsum(number) - number, number)
+                latest = at[span] - nearest * size
+                first, last = np.maximum(first[span], latest - size + 1), np.minimum(last[span], latest)
+                begin = offsets[text[span]]
+                names = held.between(latest, latest - size + 1 + WINDOW)
+                yield _rows(names, held.between(first, last + WINDOW), ids[i + text[span]], first - begin, last - begin, at[span] - begin)
+
+    return parts
 
 
 def _rest():
@@ -136,20 +161,36 @@ def _rest():
     return rest
 
 
+def _firsts(rows: DataFrame, name: str) -> DataFrame:
+    """The first of each different stretch, and how many there are. Equal bytes have equal names, so the key alone groups them."""
+    place = F.min(F.struct("doc_id", "first", "last", "at", "name"))
+    return stored(rows.groupBy("key").agg(place.alias("place"), F.count("*").alias("times")).select("key", "place.*", "times"), name)
+
+
+def _later(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The rows with the same bytes as an earlier one."""
+    known = firsts.where("times > 1").select("key", F.struct("doc_id", "first").alias("place"))
+    return rows.join(known, "key").where(F.struct("doc_id", "first") > F.col("place")).select("doc_id", "first", "last")
+
+
+def _edges(firsts: DataFrame) -> DataFrame:
+    """By document, the first of each different stretch whose name also stands on others."""
+    mixed = firsts.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1").select("name")
+    return firsts.join(mixed, "name").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "at")).alias("spans"))
+
+
 def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     """Per document (doc_id, text): n_bytes, n_removed, n_spans (runs of removed bytes) and the ``kept`` bytes."""
     documents = documents.select("doc_id", "text")
     long = documents.where(F.octet_length("text") >= WINDOW)
     twice = often_taken(long.select("text"), _names, 2)
     stretches = stored(long.mapInArrow(_shared_stretches(twice), _ROWS), "repeated_bytes_stretches")
+    firsts = _firsts(stretches, "repeated_bytes_first_stretches")
+    parts = stored(long.join(_edges(firsts), "doc_id").mapInArrow(_parts(PART), _ROWS), "repeated_bytes_parts")
+    first_parts = _firsts(parts, "repeated_bytes_first_parts")
+    windows = stored(long.join(_edges(first_parts), "doc_id").mapInArrow(_parts(1), _ROWS).select("key", "doc_id", "first", "last"), "repeated_bytes_windows")
 
-    later = later_occurrences(stretches, "doc_id", "first").select("doc_id", "first", "last")
-    different = stretches.groupBy("name", "key").agg(F.min(F.struct("doc_id", "first", "last")).alias("place"))
-    mixed = different.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1").select("name")
-    edges = different.join(mixed, "name").select("place.*").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    windows = stored(long.join(edges, "doc_id").mapInArrow(_windows, "key long, doc_id long, first int"), "repeated_bytes_windows")
-    later = later.union(later_occurrences(windows, "doc_id", "first").select("doc_id", "first", F.col("first").alias("last")))
-
+    later = _later(stretches, firsts).union(_later(parts, first_parts)).union(later_occurrences(windows, "doc_id", "first").select("doc_id", "first", "last"))
     spans = later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     return documents.join(spans, "doc_id", "left").select("doc_id", _rest()("text", "spans").alias("x")).select("doc_id", "x.*")
 

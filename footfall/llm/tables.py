@@ -25,5 +25,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = new_run_dir(spark, name)
     schema = df.schema
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(schema).parquet(path)
