@@ -89,12 +89,20 @@ def _names(texts: pa.Array) -> Iterator[np.ndarray]:
         yield _stretches(data, offsets)[0]
 
 
-_ROWS = "name long, key long, doc_id long, first int, last int, at int"
+_ROWS = "name long, key long, doc_id long, span long"
+_FIRST, _LAST = np.int64(1 << 16), np.int64(1 << 8)
 
 
-def _rows(names: np.ndarray, keys: np.ndarray, ids: np.ndarray, *places: np.ndarray) -> pa.RecordBatch:
-    columns = [names.view(np.int64), keys.view(np.int64), ids.astype(np.int64), *[p.astype(np.int32) for p in places]]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["name", "key", "doc_id", "first", "last", "at"])
+def _rows(names: np.ndarray, keys: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """Stretches as rows. A span is one number that sorts by its first window."""
+    spans = first * _FIRST + (last - first) * _LAST + (at - first)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (names.view(np.int64), keys.view(np.int64), ids.astype(np.int64), spans)], ["name", "key", "doc_id", "span"])
+
+
+def _unpacked(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first window, last window, place of the naming string) of each span."""
+    first = spans // _FIRST
+    return first, first + spans % _FIRST // _LAST, first + spans % _LAST
 
 
 def _shared_stretches(held: Broadcast):
@@ -123,11 +131,11 @@ def _parts(size: int):
         for batch in batches:
             ids, spans = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("spans")
             row = np.repeat(np.arange(len(ids)), spans.value_lengths().to_numpy(zero_copy_only=False))
-            fields = [f.to_numpy(zero_copy_only=False).astype(np.int64) for f in spans.flatten().flatten()]
+            flat = spans.flatten().to_numpy(zero_copy_only=False)
             for i, j, data, offsets in scan.chunks(batch.column("text")):
                 held, (a, b) = Bytes(data), np.searchsorted(row, [i, j])
                 text = row[a:b] - i
-                first, last, at = [f[a:b] + offsets[text] for f in fields]
+                first, last, at = [f + offsets[text] for f in _unpacked(flat[a:b])]
                 number = (at - first) // size - (at - last) // size + 1
                 span = np.repeat(np.arange(b - a), number)
                 nearest = ((at - last) // size)[span] + np.arange(len(span)) - np.repeat(np.cumsum(number) - number, number)
@@ -151,9 +159,9 @@ def _rest():
                 own = data[offsets[k - i] : offsets[k - i + 1]]
                 gone = np.zeros(len(own) + 1, np.int32)
                 if spans[k].is_valid:
-                    found = spans[k].values.flatten()
-                    np.add.at(gone, found[0].to_numpy(), 1)
-                    np.add.at(gone, found[1].to_numpy() + WINDOW, -1)
+                    first, last, _ = _unpacked(spans[k].values.to_numpy(zero_copy_only=False))
+                    np.add.at(gone, first, 1)
+                    np.add.at(gone, last + WINDOW, -1)
                 gone = np.cumsum(gone)[:-1] > 0
                 rows.append({"n_bytes": len(own), "n_removed": int(gone.sum()), "n_spans": int((gone & ~np.concatenate([[False], gone[:-1]])).sum()), "kept": own[~gone].tobytes()})
         return pa.array(rows, kind)
@@ -163,20 +171,20 @@ def _rest():
 
 def _firsts(rows: DataFrame, name: str) -> DataFrame:
     """The first of each different stretch, and how many there are. Equal bytes have equal names, so the key alone groups them."""
-    place = F.min(F.struct("doc_id", "first", "last", "at", "name"))
+    place = F.min(F.struct("doc_id", "span", "name"))
     return stored(rows.groupBy("key").agg(place.alias("place"), F.count("*").alias("times")).select("key", "place.*", "times"), name)
 
 
 def _later(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """The rows with the same bytes as an earlier one."""
-    known = firsts.where("times > 1").select("key", F.struct("doc_id", "first").alias("place"))
-    return rows.join(known, "key").where(F.struct("doc_id", "first") > F.col("place")).select("doc_id", "first", "last")
+    known = firsts.where("times > 1").select("key", F.struct("doc_id", "span").alias("place"))
+    return rows.join(known, "key").where(F.struct("doc_id", "span") > F.col("place")).select("doc_id", "span")
 
 
 def _edges(firsts: DataFrame) -> DataFrame:
     """By document, the first of each different stretch whose name also stands on others."""
     mixed = firsts.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1").select("name")
-    return firsts.join(mixed, "name").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "at")).alias("spans"))
+    return firsts.join(mixed, "name").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
 
 def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
@@ -188,10 +196,10 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     firsts = _firsts(stretches, "repeated_bytes_first_stretches")
     parts = stored(long.join(_edges(firsts), "doc_id").mapInArrow(_parts(PART), _ROWS), "repeated_bytes_parts")
     first_parts = _firsts(parts, "repeated_bytes_first_parts")
-    windows = stored(long.join(_edges(first_parts), "doc_id").mapInArrow(_parts(1), _ROWS).select("key", "doc_id", "first", "last"), "repeated_bytes_windows")
+    windows = stored(long.join(_edges(first_parts), "doc_id").mapInArrow(_parts(1), _ROWS).select("key", "doc_id", "span"), "repeated_bytes_windows")
 
-    later = _later(stretches, firsts).union(_later(parts, first_parts)).union(later_occurrences(windows, "doc_id", "first").select("doc_id", "first", "last"))
-    spans = later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    later = _later(stretches, firsts).union(_later(parts, first_parts)).union(later_occurrences(windows, "doc_id", "span").select("doc_id", "span"))
+    spans = later.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     return documents.join(spans, "doc_id", "left").select("doc_id", _rest()("text", "spans").alias("x")).select("doc_id", "x.*")
 
 
