@@ -8,6 +8,7 @@ prefixes.
 
 * Documents with the same prefix and the same number of shingles form a group.
   Only one of them enters the join.
+* A compact map of the hashes that stand in two prefixes drops nearly all others.
 * Two groups are candidates if their prefixes share a hash and their sizes and
   the hash's places allow enough overlap. Groups are then expanded to their
   different sets, and each pair is verified on the whole sets.
@@ -99,6 +100,28 @@ def _prefixes(often: Broadcast):
     return cut
 
 
+def _spread(prefixes: pa.Array) -> np.ndarray:
+    """The hashes in ``prefixes``, mixed: prefixes hold the smallest ones, which would crowd a map."""
+    return scan.mix(prefixes.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+
+
+def _met_elsewhere(twice: Broadcast):
+    """Keeps of each prefix the hashes that may stand in another one, with their places."""
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefixes = batch.column("prefix")
+            length = prefixes.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            ends = np.concatenate([[0], np.cumsum(length)])
+            keep = np.flatnonzero(is_set(twice.value, places(_spread(prefixes))))
+            at = (keep - np.repeat(ends[:-1], length)[keep]).astype(np.int32)
+            kept = pa.StructArray.from_arrays([pa.array(at), prefixes.flatten().take(pa.array(keep))], ["at", "token"])
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(keep, ends).astype(np.int32)), kept)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_shingles"), lists], ["doc_id", "n", "tokens"])
+
+    return met
+
+
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held = [s.tobytes() for _, s in shingle_sets(batch.column("text"))]
@@ -189,7 +212,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = stored(sets.join(groups, "alike").select("same", "n_shingles", "set_id", "group_id"), "near_duplicate_groups")
 
     leaders = sets.where("set_id = group_id").select("group_id")
-    tokens = worded.join(leaders, worded["doc_id"] == leaders["group_id"]).select("group_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "token"))
+    twice = often_taken(worded.select("prefix"), lambda prefixes: [_spread(prefixes)], 2)
+    met = worded.select("doc_id", "n_shingles", "prefix").mapInArrow(_met_elsewhere(twice), "doc_id long, n long, tokens array<struct<at:int,token:long>>").where(F.size("tokens") > 0)
+    tokens = met.join(leaders, met["doc_id"] == leaders["group_id"]).select("group_id", "n", F.explode("tokens").alias("t")).select("group_id", "n", "t.*")
     shared = tokens.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     shared = stored(tokens.join(shared, "token"), "near_duplicate_tokens")
 
