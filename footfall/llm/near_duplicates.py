@@ -9,9 +9,11 @@ prefixes.
 * Documents with the same prefix and the same number of shingles form a group.
   Only one of them enters the join.
 * A compact map of the hashes that stand in two prefixes drops nearly all others.
-* Two groups are candidates if their prefixes share a hash and their sizes and
-  the hash's places allow enough overlap. Groups are then expanded to their
-  different sets, and each pair is verified on the whole sets.
+* Two groups are candidates if their prefixes share a hash after which both have
+  enough hashes left to overlap as much as similar sets must. The first hash that
+  two similar sets share is always such a one. As rare hashes come first, copies
+  with too many shingles of their own never meet. Groups are then expanded to
+  their different sets, and each pair is verified on the whole sets.
 * First every set is compared with only one of those that share a hash with it,
   so the pairs grow with the prefixes and not with their square. That joins most
   copies into components. Then all candidate pairs that still lie in different
@@ -47,7 +49,6 @@ COMMON = 3
 #: Ids of documents to verify are sent to all tasks up to this number; beyond it the texts are shuffled to them.
 BROADCAST_IDS = 1_000_000
 
-_HALF = np.uint64(1 << 63)
 _TOKEN = np.uint64((1 << 48) - 1)
 
 
@@ -63,12 +64,6 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield i + k, np.unique(by_size[size][first : first + n - size + 1]) if n else np.zeros(0, np.uint64)
 
 
-def _low_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Each text's hashes in the lower half, where prefixes lie, without their first bit."""
-    for _, tokens in shingle_sets(texts):
-        yield tokens[: np.searchsorted(tokens, _HALF)] << np.uint64(1)
-
-
 def _prefix_length(n: int) -> int:
     part, whole = SIMILAR
     return n - -(-part * n // whole) + 1
@@ -84,9 +79,7 @@ def _prefixes(often: Broadcast):
                 if not n:
                     rows.append((0, b"", b"", []))
                     continue
-                low = int(np.searchsorted(tokens, _HALF))
-                is_late = np.zeros(n, bool)
-                is_late[:low] = is_set(held, places(tokens[:low] << np.uint64(1)))
+                is_late = is_set(held, places(tokens))
                 prefix = np.concatenate([tokens[~is_late], tokens[is_late]])[: _prefix_length(n)]
                 rows.append((n, hashlib.blake2b(tokens.tobytes(), digest_size=16).digest(), hashlib.blake2b(prefix.tobytes() + n.to_bytes(8, "little"), digest_size=16).digest(), (prefix & _TOKEN).view(np.int64)))
             n, same, alike, prefix = zip(*rows) if rows else ((), (), (), ())
@@ -141,22 +134,10 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _may_overlap(n, at, m, other) -> F.Column:
-    """Whether sets of n and m hashes that share the ones at these places can be similar enough."""
-    part, whole = SIMILAR
-    most = F.least(at, other) + F.least(n - at, m - other)
-    return (part * F.greatest(n, m) <= whole * F.least(n, m)) & ((part + whole) * most >= part * (n + m))
-
-
-def _enough_shared(n, m, shared) -> F.Column:
-    """Whether sets of n and m hashes whose prefixes share this many can be similar enough.
-
-    Up to the end of the prefix that ends first in the order, ``shared`` counts
-    every common hash; what follows is no longer than that set's rest.
-    """
+def _may_link(n, at, m, other) -> F.Column:
+    """Whether sets of n and m hashes can be similar enough if the first one they share has these places."""
     part, whole = SIMILAR
-    rest = F.ceil(part * F.greatest(n, m) / whole) - 1
-    return (part + whole) * (shared + rest) >= part * (n + m)
+    return (part + whole) * F.least(n - at, m - other) >= part * (n + m)
 
 
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -184,10 +165,9 @@ def _apart(shared: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def _candidates(met: DataFrame) -> DataFrame:
-    """Pairs in different components that share enough tokens, from rows for each token that two sets share."""
-    apart = met.where((F.col("component") != F.col("other_component")) & _may_overlap(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at")))
-    shared = apart.groupBy(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"), "n", "other_n").agg(F.count("*").alias("shared"))
-    return shared.where(_enough_shared(F.col("n"), F.col("other_n"), F.col("shared"))).select("a", "b")
+    """Pairs in different components that may be similar, from rows for each token that two sets share."""
+    apart = (F.col("component") != F.col("other_component")) & _may_link(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at"))
+    return met.where(apart).select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct()
 
 
 def _within_groups(sets: DataFrame, joined: DataFrame) -> DataFrame:
@@ -202,7 +182,7 @@ def _within_groups(sets: DataFrame, joined: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per document (doc_id, text): ``n_shingles`` and ``component_id``, the smallest id it is linked to directly or through others."""
     documents = documents.select("doc_id", "text")
-    held = often_taken(documents.select("text"), _low_shingles, COMMON)
+    held = often_taken(documents.select("text"), lambda texts: (tokens for _, tokens in shingle_sets(texts)), COMMON)
     cut = stored(documents.mapInArrow(_prefixes(held), "doc_id long, n_shingles long, same binary, alike binary, prefix array<long>"), "near_duplicate_prefixes")
 
     # One document for each different set; its group's smallest id stands for the group.
@@ -226,7 +206,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     star = _candidates(rest.join(hubs, "token").select("*", *[F.col(f"hub.{c}").alias(f"other_{c}") for c in _PLACED]))
     joined = components(_verified(star.union(members), documents))
 
-    # All other candidates in different components. What two sets share is all here, so the count is exact.
+    # All other candidates in different components.
     rest = _apart(shared, sets, joined)
     others = rest.select("token", *[F.col(c).alias(f"other_{c}") for c in _PLACED])
     pairs = stored(_candidates(rest.join(others, "token").where("set_id < other_set_id")).union(_within_groups(sets, joined)), "near_duplicate_pairs")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 BITS, PARTS = 28, 64
 _PART_BITS = BITS - 6
+_IN_PART = np.uint32((1 << _PART_BITS) - 1)
 
 
 def places(hashes: np.ndarray) -> np.ndarray:
@@ -27,6 +28,16 @@ def is_set(held: bytes, at: np.ndarray) -> np.ndarray:
     return np.frombuffer(held, np.uint8)[at >> np.uint32(3)] >> (at & np.uint32(7)).astype(np.uint8) & 1 == 1
 
 
+def _packed(places: np.ndarray) -> bytes:
+    """Sorted places as their differences, lowest bytes first: the high bytes are nearly all 0 and compress well."""
+    return np.diff(places, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4")
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def often_taken(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]], least: int) -> Broadcast:
     """The map of places that are taken ``least`` times or more; ``hashes`` gives those of a batch of texts."""
 
@@ -36,10 +47,10 @@ def often_taken(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarr
             place, times = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint32), return_counts=True)
             place = np.repeat(place, np.minimum(times, least))
             edges = np.searchsorted(place, np.arange(PARTS + 1, dtype=np.uint64) << np.uint64(_PART_BITS))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([place[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())], ["part", "places"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([_packed(place[a:b] & _IN_PART) for a, b in zip(edges[:-1], edges[1:])], pa.binary())], ["part", "places"])
 
     def met(part: pa.Table) -> pa.Table:
-        place = np.sort(np.frombuffer(b"".join(part["places"].to_pylist()), np.uint32)) & np.uint32((1 << _PART_BITS) - 1)
+        place = np.sort(np.concatenate([_unpacked(p) for p in part["places"].to_pylist()]))
         bits = np.zeros(1 << _PART_BITS, bool)
         bits[place[least - 1 :][place[least - 1 :] == place[: len(place) - least + 1]]] = True
         return pa.table([part["part"].slice(0, 1), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["part", "places"])
