@@ -18,6 +18,8 @@ prefixes.
   so the pairs grow with the prefixes and not with their square. That joins most
   copies into components. Then all candidate pairs that still lie in different
   components are compared, so no link is missed that could join two of them.
+  For hashes that many sets share, the join also compares parity bits: two sets
+  differ in at least as many hashes as in bits, so no similar pair is lost.
 
 Texts without words, null among them, have empty sets and are linked with nothing.
 """
@@ -46,6 +48,11 @@ SIMILAR = (75, 100)
 #: Shingles in so many documents come last in the order. It changes speed only.
 COMMON = 3
 
+#: From this many sets on, a shared hash's rows carry parity bits. It changes speed only.
+CROWDED = 16
+#: Parity bits of a set, in words of 64.
+PARITY_WORDS = 8
+
 #: Ids of documents to verify are sent to all tasks up to this number; beyond it the texts are shuffled to them.
 BROADCAST_IDS = 1_000_000
 
@@ -69,6 +76,12 @@ def _prefix_length(n: int) -> int:
     return n - -(-part * n // whole) + 1
 
 
+def _parity(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the hashes falls on each bit, as 64-bit words."""
+    bits = 64 * PARITY_WORDS
+    return np.packbits(np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).view(np.int64)
+
+
 def _prefixes(often: Broadcast):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = often.value
@@ -77,17 +90,17 @@ def _prefixes(often: Broadcast):
             for k, tokens in shingle_sets(batch.column("text")):
                 n = len(tokens)
                 if not n:
-                    rows.append((0, b"", b"", []))
+                    rows.append((0, b"", b"", [], _parity(tokens)))
                     continue
                 is_late = is_set(held, places(tokens))
                 prefix = np.concatenate([tokens[~is_late], tokens[is_late]])[: _prefix_length(n)]
-                rows.append((n, hashlib.blake2b(tokens.tobytes(), digest_size=16).digest(), hashlib.blake2b(prefix.tobytes() + n.to_bytes(8, "little"), digest_size=16).digest(), (prefix & _TOKEN).view(np.int64)))
-            n, same, alike, prefix = zip(*rows) if rows else ((), (), (), ())
+                rows.append((n, hashlib.blake2b(tokens.tobytes(), digest_size=16).digest(), hashlib.blake2b(prefix.tobytes() + n.to_bytes(8, "little"), digest_size=16).digest(), (prefix & _TOKEN).view(np.int64), _parity(tokens)))
+            n, same, alike, prefix, parity = zip(*rows) if rows else ((), (), (), (), ())
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefix])]).astype(np.int32)
             flat = np.concatenate([np.asarray(p, np.int64) for p in prefix]) if prefix else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(alike, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                ["doc_id", "n_shingles", "same", "alike", "prefix"],
+                [ids, pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(alike, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(parity, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "same", "alike", "prefix", "parity"],
             )
 
     return cut
@@ -140,6 +153,13 @@ def _may_link(n, at, m, other) -> F.Column:
     return (part + whole) * F.least(n - at, m - other) >= part * (n + m)
 
 
+def _may_differ_so(n, m, parity, other) -> F.Column:
+    """Whether sets of n and m hashes can be similar enough by their parity bits; true where these are missing."""
+    part, whole = SIMILAR
+    differ = sum((F.bit_count(parity[i].bitwiseXOR(other[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return F.coalesce((part + whole) * differ <= (whole - part) * (n + m), F.lit(True))
+
+
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Those ``pairs`` (a, b) of documents whose whole sets are similar."""
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near_duplicate_ids")
@@ -160,10 +180,16 @@ def _labelled(sets: DataFrame, joined: DataFrame) -> DataFrame:
 def _apart(shared: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
     """The places of tokens that still stand in several components, by set."""
     placed = shared.join(_labelled(sets, joined), "group_id").select("token", *_PLACED)
-    split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
+    split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets")).where("low < high").select("token", "sets")
     return stored(placed.join(split, "token"), "near_duplicate_places")
 
 
+def _with_parity(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """``rest`` with the sets' parity bits where many sets share the token, else null."""
+    crowded = rest.where(F.col("sets") >= CROWDED).join(sets.select("set_id", "parity"), "set_id")
+    return rest.where(F.col("sets") < CROWDED).withColumn("parity", F.lit(None).cast("array<long>")).unionByName(crowded)
+
+
 def _candidates(met: DataFrame) -> DataFrame:
     """Pairs in different components that may be similar, from rows for each token that two sets share."""
     apart = (F.col("component") != F.col("other_component")) & _may_link(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at"))
@@ -183,13 +209,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per document (doc_id, text): ``n_shingles`` and ``component_id``, the smallest id it is linked to directly or through others."""
     documents = documents.select("doc_id", "text")
     held = often_taken(documents.select("text"), lambda texts: (tokens for _, tokens in shingle_sets(texts)), COMMON)
-    cut = stored(documents.mapInArrow(_prefixes(held), "doc_id long, n_shingles long, same binary, alike binary, prefix array<long>"), "near_duplicate_prefixes")
+    cut = stored(documents.mapInArrow(_prefixes(held), "doc_id long, n_shingles long, same binary, alike binary, prefix array<long>, parity array<long>"), "near_duplicate_prefixes")
 
     # One document for each different set; its group's smallest id stands for the group.
     worded = cut.where("n_shingles > 0")
-    sets = worded.groupBy("same", "alike", "n_shingles").agg(F.min("doc_id").alias("set_id"))
+    sets = worded.groupBy("same", "alike", "n_shingles", "parity").agg(F.min("doc_id").alias("set_id"))
     groups = sets.groupBy("alike").agg(F.min("set_id").alias("group_id"))
-    sets = stored(sets.join(groups, "alike").select("same", "n_shingles", "set_id", "group_id"), "near_duplicate_groups")
+    sets = stored(sets.join(groups, "alike").select("same", "n_shingles", "parity", "set_id", "group_id"), "near_duplicate_groups")
 
     leaders = sets.where("set_id = group_id").select("group_id")
     twice = often_taken(worded.select("prefix"), lambda prefixes: [_spread(prefixes)], 2)
@@ -207,9 +233,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     joined = components(_verified(star.union(members), documents))
 
     # All other candidates in different components.
-    rest = _apart(shared, sets, joined)
-    others = rest.select("token", *[F.col(c).alias(f"other_{c}") for c in _PLACED])
-    pairs = stored(_candidates(rest.join(others, "token").where("set_id < other_set_id")).union(_within_groups(sets, joined)), "near_duplicate_pairs")
+    rest = _with_parity(_apart(shared, sets, joined), sets)
+    others = rest.select("token", *[F.col(c).alias(f"other_{c}") for c in [*_PLACED, "parity"]])
+    near = _may_differ_so(F.col("n"), F.col("other_n"), F.col("parity"), F.col("other_parity"))
+    pairs = stored(_candidates(rest.join(others, "token").where(F.col("set_id") < F.col("other_set_id")).where(near)).union(_within_groups(sets, joined)), "near_duplicate_pairs")
     if not pairs.isEmpty():
         joined = components(joined.select(F.col("component").alias("a"), F.col("node").alias("b")).union(_verified(pairs, documents)))
 
