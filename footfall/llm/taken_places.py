@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 
 BITS, PARTS = 28, 64
 _PART_BITS = BITS - 6
+#: Places that a task gathers before it sends them, which bounds its memory.
+PORTION = 1 << 20
 _IN_PART = np.uint32((1 << _PART_BITS) - 1)
 
 
@@ -41,13 +43,25 @@ def _unpacked(packed: bytes) -> np.ndarray:
 def often_taken(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]], least: int) -> Broadcast:
     """The map of places that are taken ``least`` times or more; ``hashes`` gives those of a batch of texts."""
 
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        place = np.concatenate(found)
+        place.sort()
+        # More than ``least`` equal places in one portion say nothing new.
+        place = np.concatenate([place[:least], place[least:][place[least:] != place[:-least]]])
+        edges = np.searchsorted(place, np.arange(PARTS + 1, dtype=np.uint64) << np.uint64(_PART_BITS))
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([_packed(place[a:b] & _IN_PART) for a, b in zip(edges[:-1], edges[1:])], pa.binary())], ["part", "places"])
+
     def taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
-            found = [places(h) for h in hashes(batch.column(0))]
-            place, times = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint32), return_counts=True)
-            place = np.repeat(place, np.minimum(times, least))
-            edges = np.searchsorted(place, np.arange(PARTS + 1, dtype=np.uint64) << np.uint64(_PART_BITS))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([_packed(place[a:b] & _IN_PART) for a, b in zip(edges[:-1], edges[1:])], pa.binary())], ["part", "places"])
+            for h in hashes(batch.column(0)):
+                found.append(places(h))
+                size += len(h)
+                if size >= PORTION:
+                    yield packed(found)
+                    found, size = [], 0
+        if size:
+            yield packed(found)
 
     def met(part: pa.Table) -> pa.Table:
         place = np.sort(np.concatenate([_unpacked(p) for p in part["places"].to_pylist()]))
