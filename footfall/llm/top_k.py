@@ -55,7 +55,10 @@ class ImpactIndex:
         self.dimension = np.array([d for d, _, _ in self.segments], int)
         self.low = np.array([values[d, a] for d, a, _ in self.segments])
         self.high = np.array([values[d, b - 1] for d, _, b in self.segments])
-        self.values = values << 8
+        # Scores are kept with the number of dimensions seen in their lowest bits, as many as the width needs.
+        self.bits = self.width.bit_length()
+        self.values = values << self.bits
+        self.largest = np.abs(vectors).max(axis=0, initial=0)
 
     def _exact(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return self.vectors[rows] @ query
@@ -65,11 +68,11 @@ class ImpactIndex:
         n = len(self.ids)
         own = np.flatnonzero(self.ids == query_id)
         members = np.arange(n)
-        if n > 4 * k:
+        if n > 4 * k and float(np.abs(query) @ self.largest.astype(float)) < 1 << (62 - self.bits):
             weight = query[self.dimension]
             impact = np.maximum(weight * self.low, weight * self.high)
             by_impact = np.argsort(-impact, kind="stable")
-            # A vector's score so far times 256, plus the number of its dimensions seen.
+            seen = (1 << self.bits) - 1
             scores, best, step = np.zeros(n, np.int64), None, max(1, len(by_impact) // 16)
             for done, s in enumerate(by_impact.tolist(), 1):
                 d, a, b = self.segments[s]
@@ -83,7 +86,7 @@ class ImpactIndex:
                 nearest = nearest[self.ids[nearest] != query_id]
                 known = np.sort(self._exact(query, nearest))[-k]
                 best = known if best is None else max(best, known)
-                possible = (scores >> 8) + (self.width - (scores & 255)) * impact[by_impact[done]] >= best
+                possible = (scores >> self.bits) + (self.width - (scores & seen)) * impact[by_impact[done]] >= best
                 if possible.sum() <= max(4 * k, FEW * n):
                     members = np.flatnonzero(possible)
                     break

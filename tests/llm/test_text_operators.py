@@ -158,6 +158,19 @@ def test_top_k(spark):
     assert top_k.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("width", [64, 255, 256, 384, 768])
+def test_top_k_is_exact_at_any_width(width):
+    rng = np.random.default_rng(width)
+    vectors, ids = rng.integers(-64, 65, (4000, width)), np.arange(4000)
+    for scale in (1, 1 << 20):
+        index = top_k.ImpactIndex(ids, vectors * scale)
+        for query in (0, 7):
+            scores = vectors @ vectors[query] * scale**2
+            best = [i for i in np.lexsort((ids, -scores)) if i != query][:20]
+            found, exact = index.search(query, vectors[query] * scale, 20)
+            assert found.tolist() == best and exact.tolist() == scores[best].tolist()
+
+
 def test_toxicity_learns_marked_words(spark, nothing):
     rng = random.Random(7)
     rows = [(i, _prose(rng, 80) + (" you vile wretch you" if i % 6 == 0 else " good day"), int(i % 6 == 0)) for i in range(300)] + [(900, None, 1), (901, "", 0), (902, "ab", None)]
