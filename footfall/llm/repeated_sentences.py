@@ -1,10 +1,16 @@
 """Removing passages that repeat, sentence by sentence.
 
-A run is a few consecutive sentences that together have at least ``RUN_WORDS``
-words: for each sentence the shortest one that starts with it and the shortest
-one that ends with it. Every run of every document is hashed and the hashes are
-joined over the corpus. Sentences that a repeated run covers are removed, except
-where the run stands first (smallest doc_id, then place).
+Sentences of ``PART_WORDS`` words or more are cut into parts. A run is a few
+consecutive parts that together have at least ``RUN_WORDS`` words: for each part
+the shortest one that starts with it and the shortest one that ends with it.
+Every run of every document is hashed and the hashes are joined over the corpus.
+Parts that a repeated run covers are removed, except where the run stands first
+(smallest doc_id, then place).
+
+A long sentence is cut before the word with the smallest hash among any
+``PART_WORDS`` in a row. Copies of a passage are so cut at the same words,
+whatever stands around them, and a repeated passage of ``2 * PART_WORDS - 1 +
+RUN_WORDS`` words (49) holds a whole run wherever it begins and ends.
 
 Sentences end at a word that ends in ``.``, ``!`` or ``?``, or at a line end.
 Words are compared without regard to ASCII case. Null and empty texts have no
@@ -25,6 +31,7 @@ from footfall.llm.repeats import later_occurrences
 from footfall.llm.tables import DOCUMENTS, read_table
 
 RUN_WORDS = 20
+PART_WORDS = 15
 
 _CLOSING = np.isin(np.arange(256), list(b".!?"))
 _OPEN_MARKS = np.isin(np.arange(256), list(b"\"')]"))
@@ -46,8 +53,25 @@ def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[scan.Words, np.nd
     return words, np.append(np.flatnonzero(begins), len(begins))
 
 
+def _parts(words: scan.Words, edges: np.ndarray) -> np.ndarray:
+    """``edges`` of sentences, with those of the parts of long ones."""
+    if len(words.code) < PART_WORDS:
+        return edges
+    order = scan.mix(words.code)
+    # The last of the smallest in every stretch of words.
+    least, at = order[: len(order) - PART_WORDS + 1].copy(), np.arange(len(order) - PART_WORDS + 1)
+    for k in range(1, PART_WORDS):
+        later = order[k : k + len(least)]
+        smaller = later <= least
+        np.copyto(least, later, where=smaller)
+        at[smaller] = np.flatnonzero(smaller) + k
+    sentence = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    whole = sentence[: len(at)] == sentence[PART_WORDS - 1 :]
+    return np.union1d(edges, at[whole])
+
+
 def _runs(words: scan.Words, edges: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and end sentence of every run, each once."""
+    """First and end part of every run, each once."""
     n = len(edges) - 1
     text_of = np.searchsorted(words.first, edges[:-1], "right") - 1
     number = np.arange(n)
@@ -69,6 +93,7 @@ def _hashed_runs(least: int):
                 words, edges = _sentences(data, offsets)
                 if len(edges) < 2:
                     continue
+                edges = _parts(words, edges)
                 first, end = _runs(words, edges, least)
                 text = np.searchsorted(words.first, edges[first], "right") - 1
                 before = np.searchsorted(edges, words.first[text])
@@ -88,30 +113,32 @@ def _without():
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
         for i, j, data, offsets in scan.chunks(texts):
-            words, edges = _sentences(data, offsets)
-            at = np.searchsorted(edges, words.first)
+            words, sentences = _sentences(data, offsets)
+            edges = _parts(words, sentences)
+            at, begins = np.searchsorted(edges, words.first), np.isin(edges, sentences)
             for k in range(i, j):
                 a, b, found = int(at[k - i]), int(at[k - i + 1]), spans[k].as_py()
+                n_sentences = int(begins[a:b].sum())
                 if not found:
-                    rows.append({"text": texts[k].as_py(), "n_sentences": b - a, "n_removed": 0, "words_removed": 0})
+                    rows.append({"text": texts[k].as_py(), "n_sentences": n_sentences, "n_removed": 0, "words_removed": 0})
                     continue
                 gone = np.zeros(b - a + 1, np.int64)
                 for span in found:
                     gone[span["first"]] += 1
                     gone[span["end"]] -= 1
                 gone = np.cumsum(gone)[:-1] > 0
-                # A sentence reaches to the next one's first word.
+                # A part reaches to the next one's first word.
                 starts = np.append(words.start[edges[a:b]], offsets[k - i + 1])
                 starts[0] = offsets[k - i]
                 kept = b"".join(data[x:y].tobytes() for x, y, g in zip(starts[:-1], starts[1:], gone) if not g)
-                rows.append({"text": kept.decode(), "n_sentences": b - a, "n_removed": int(gone.sum()), "words_removed": int(np.diff(edges[a : b + 1])[gone].sum())})
+                rows.append({"text": kept.decode(), "n_sentences": n_sentences, "n_removed": len(np.unique(np.cumsum(begins[a:b])[gone])), "words_removed": int(np.diff(edges[a : b + 1])[gone].sum())})
         return pa.array(rows, _KEPT)
 
     return without
 
 
 def remove_repeated_sentences(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """Per document (doc_id, text): its text without repeated passages, and how many sentences and words went."""
+    """Per document (doc_id, text): its text without repeated passages, how many sentences lost words, and how many words went."""
     documents = documents.select("doc_id", "text")
     runs = documents.where("text is not null").mapInArrow(_hashed_runs(run_words), "key long, doc_id long, first int, end int")
     spans = later_occurrences(runs, "doc_id", "first").groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
@@ -119,5 +146,5 @@ def remove_repeated_sentences(documents: DataFrame, run_words: int = RUN_WORDS)
 
 
 def repeated_sentence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the sentences that an earlier document, or it itself, has already."""
+    """Every document without the passages that an earlier document, or it itself, has already."""
     return remove_repeated_sentences(read_table(spark, tables_dir, DOCUMENTS))

@@ -119,6 +119,30 @@ def test_repeated_sentences(spark, nothing):
     assert repeated_sentences.remove_repeated_sentences(nothing).count() == 0
 
 
+def test_repeated_passages_within_sentences(spark):
+    rng = random.Random(11)
+
+    def said(n, longest):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(n)]
+        at = rng.randrange(longest)
+        while at < n:
+            words[at] += "."
+            at += rng.randint(1, longest)
+        return " ".join(words)
+
+    rows = []
+    for i in range(0, 1200, 2):
+        longest = rng.choice([5, 14, 15, 16, 25, 40, 1000])
+        passage = said(rng.randint(49, 60), longest)
+        rows += [(i + k, f"{said(rng.randint(1, 40), longest)} {passage} {said(rng.randint(1, 40), longest)}") for k in (0, 1)]
+    got = _by_id(repeated_sentences.remove_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")), "text", "words_removed", "n_removed", "n_sentences")
+    for i, text in rows:
+        kept, gone, touched, sentences = got[i]
+        assert sentences == len(re.findall(r"\.(?= |$)", text)) + (not text.endswith(".")) and touched <= sentences
+        assert len(kept.split()) == len(text.split()) - gone
+        assert gone >= 20 if i % 2 else kept == text
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_round_trip(spark, texts, documents, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
