@@ -8,8 +8,8 @@ Parquet in between.
 3. decontamination: documents that hold benchmark passages go.
 4. mixture: documents are repeated or left out until sources reach their target
    weights, and put in training order.
-5. token_files: the texts are encoded; the result has a row for each document
-   in the files.
+5. token_files: the texts are encoded in that order; the result has a row for
+   each document in the files.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import decontaminate, mixture, near_duplicates, token_files, toxicity
-from footfall.llm.tables import BENCHMARK, DOCUMENTS, LABELS, read_table, stored
+from footfall.llm.tables import BENCHMARK, DOCUMENTS, LABELS, read_table, stored, written_order
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return token_files.write_and_digest(docs)
+    return token_files.write_and_digest(docs, order=written_order())
 
 
 STAGES = [

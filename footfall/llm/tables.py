@@ -6,7 +6,8 @@ checkpoint folder and read back, so a lost executor costs only the tasks it ran.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.plans.workspace import new_run_dir
 from footfall.sources.tables import read_table
@@ -17,7 +18,7 @@ BENCHMARK = "benchmark"
 EMBEDDINGS = "embeddings"
 PAGES = "pages"
 
-__all__ = ["BENCHMARK", "DOCUMENTS", "EMBEDDINGS", "LABELS", "PAGES", "read_table", "stored"]
+__all__ = ["BENCHMARK", "DOCUMENTS", "EMBEDDINGS", "LABELS", "PAGES", "read_table", "stored", "written_order"]
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -27,3 +28,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     schema = df.schema
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def written_order() -> list[Column]:
+    """Columns that sort rows read from Parquet files as the one job that wrote them had them."""
+    name = F.col("_metadata.file_name")
+    # Names have the number of the task and that of its file, both filled up with zeros but not bounded.
+    return [F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long"), F.length(name), name, F.col("_metadata.row_index")]

@@ -1,7 +1,7 @@
 """Token-id files: a corpus encoded for training, compressed, with random access.
 
-Documents are sorted by id over the whole corpus and encoded; each gets an end
-id. A file row is a shard, a run of documents of about ``SHARD_IDS`` ids:
+Documents are sorted over the whole corpus, by id or as the caller asks, and
+encoded; each gets an end id. A file row is a shard, a run of documents of about ``SHARD_IDS`` ids:
 
 =============  ==============================================================
 part, place    its place: shards are in order of part, then place
@@ -17,8 +17,8 @@ Binary columns are little-endian; ``wide`` says whether ids take four bytes
 instead of two. The rows are written as Parquet by Spark, so files can be in any
 store and a repeated task leaves no second copy.
 
-Null texts are encoded like empty ones: the end id alone. Documents with equal
-ids follow each other.
+Null texts are encoded like empty ones: the end id alone. Sorted by id,
+documents with equal ids follow each other.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ import os
 import string
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -161,11 +161,17 @@ def _encoded(config: Broadcast, end_id: int, shard_ids: int):
     return encode
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, shard_ids: int = SHARD_IDS) -> None:
-    """Encode ``documents`` (doc_id, text) with the tokenizer file ``tokenizer`` into a new folder ``path``."""
+def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, shard_ids: int = SHARD_IDS, order: Sequence[Column] = ()) -> None:
+    """Encode ``documents`` (doc_id, text) with the tokenizer file ``tokenizer`` into a new folder ``path``.
+
+    They are sorted by the columns ``order``, or by doc_id if there are none.
+    """
     with open(tokenizer, encoding="utf-8") as file:
         config = documents.sparkSession.sparkContext.broadcast(file.read())
-    ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    places = [f"_place{k}" for k in range(len(order))]
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[column.alias(place) for column, place in zip(order, places)])
+    keys = places or ["doc_id"]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
     ordered.mapInArrow(_encoded(config, end_id, shard_ids), _SHARDS).write.parquet(path)
 
 
@@ -198,10 +204,10 @@ def read_digests(spark: SparkSession, path: str) -> DataFrame:
     return placed.select("start", "wide", "doc_ids", "ends", "first_new", "rules", "sizes", "sequence").mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def write_and_digest(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def write_and_digest(documents: DataFrame, tokenizer: str | None = None, order: Sequence[Column] = ()) -> DataFrame:
     """Write token files of ``documents`` to a new shared folder and read every document's digest back."""
     path = new_run_dir(documents.sparkSession, "token_files")
-    write_token_files(documents, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    write_token_files(documents, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), order=order)
     return read_digests(documents.sparkSession, path)
 
 
