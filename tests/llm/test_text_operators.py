@@ -243,3 +243,20 @@ def test_web_text(spark):
     assert got[1] == "Head & more\n\nOne two three\n\nFour five"
     assert got[2] == "Only here, on this page alone, it says so." and got[3] == "Something else stands on the other page."
     assert got[4] == got[5] == "" and menu in got[6]
+
+
+def test_web_text_keeps_pages_under_two_addresses(spark):
+    rng = random.Random(13)
+    menu = _prose(rng, 90, 10**6)
+    own = [_prose(rng, 60, 10**6) for _ in range(5)]
+    page = "<body><div>{}</div><p>{}</p></body>".format
+    rows = [
+        *((i, f"http://a.example/{i}", page(menu, text)) for i, text in enumerate(own)),
+        (10, "http://a.example/3?from=mail", page(menu, own[3])),
+        (11, "http://a.example/print/3", page("Printed from a.example on the first of May at noon", own[3])),
+        (20, "http://b.example/1", page("", own[0])),
+        (21, "http://b.example/1?from=mail", page("", own[0])),
+    ]
+    got = {r["page_id"]: r["text"] for r in web_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(5)] == own and got[10] == own[3] and got[11].endswith(own[3])
+    assert got[20] == got[21] == own[0]
