@@ -260,3 +260,20 @@ def test_web_text_keeps_pages_under_two_addresses(spark):
     got = {r["page_id"]: r["text"] for r in web_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [got[i] for i in range(5)] == own and got[10] == own[3] and got[11].endswith(own[3])
     assert got[20] == got[21] == own[0]
+
+
+@pytest.mark.parametrize(
+    "html, expected",
+    [
+        ("<div class='layout with-sidebar'><div class='sidebar'>Links</div><article><p>Told here.</p></article></div>", (True, ["Told here."])),
+        ("<div class='sidebar-layout'><a>Skip</a><main><p>Told here.</p></main></div>", (True, ["Told here."])),
+        ("<div class='nav-open'><div class='nav'>Links</div><p>Told here.</p></div>", (False, ["Told here."])),
+        ("<div class='page-header-layout'><div class='sidebar'>Links</div><p>Told here.</p></div>", (False, ["Told here."])),
+        ("<article><header class='entry-header'><h1>Title</h1></header><p>Told here.</p></article>", (True, ["Title", "Told here."])),
+        ("<article><p>Told here.</p></article><div class='sidebar'><article>Next</article></div>", (True, ["Told here."])),
+        ("<p>Told here.</p><div id='comments'><article class='comment-body'>First, and at length!</article></div>", (False, ["Told here."])),
+        ("<div class='ad'>Buy</div>", (False, [])),
+    ],
+)
+def test_names_of_elements_around_the_main_text(html, expected):
+    assert web_text.page_blocks(html) == expected
