@@ -57,7 +57,7 @@ gpl            | everyone is permitted to copy and distribute verbatim copies of
 ms-pl          | license governs use of the accompanying software if you use the software you accept this license
 ofl            | font software is licensed under the sil open font license
 proprietary    | (?:unauthorized|unauthorised) copying of this file via any medium is strictly prohibited
-proprietary    | part of this (?:publication|book|work|document) may be reproduced(?: or distributed| stored| transmitted)
+proprietary    | part of this (?:publication|book|work|document) may be reproduced
 proprietary    | reproduction in whole or in part without (?:written )?permission is prohibited
 proprietary    | not to be (?:reproduced|redistributed|copied) without (?:prior )?(?:written )?permission
 """
