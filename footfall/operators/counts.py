@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall import schemas as S
+from footfall.operators.running import fold_before
+
+#: Lengths of the time ranges over which a balance is added up: a day, and 1,000 days.
+BALANCE_RANGES_MS = (86_400_000, 86_400_000_000)
 
 COUNT_COLUMNS = ["window", "door_id", "count", "in_count", "out_count"]
 
@@ -80,6 +84,18 @@ def window_totals(events: DataFrame, pane_ms: int = S.PANE_MS) -> DataFrame:
     )
 
 
+def occupancy(events: DataFrame, pane_ms: int = S.PANE_MS) -> DataFrame:
+    """Per pane with events: entries, exits, and entries less exits among all events before its end.
+
+    The balance starts at 0 before the earliest event and may be negative.
+    """
+    ms = F.unix_millis("event_time")
+    panes = events.where(F.col("event_time").isNotNull()).groupBy((ms - F.pmod(ms, F.lit(int(pane_ms)))).alias("window_start_ms"))
+    panes = panes.agg(*_count_aggs()[1:]).withColumn("_change", F.col("in_count") - F.col("out_count"))
+    balance = fold_before(panes, "window_start_ms", "_change", "_before", BALANCE_RANGES_MS)
+    return balance.select("window_start_ms", (F.col("window_start_ms") + int(pane_ms)).alias("window_end_ms"), "in_count", "out_count", (F.col("_before") + F.col("_change")).alias("occupancy"))
+
+
 def _sum_keeping_nulls(name: str) -> Column:
     """Sum of a counter that stays null when any part is null (legacy rows)."""
     return F.when(~F.max(F.col(name).isNull()), F.sum(name)).alias(name)

@@ -18,6 +18,7 @@ from footfall import schemas as S
 from footfall.functions import wire
 from footfall.operators import counts as C
 from footfall.operators import records as R
+from footfall.operators import runs
 from footfall.operators import stat_records as SR
 from footfall.operators import winners as W
 from footfall.plans.workspace import new_run_dir
@@ -113,6 +114,21 @@ def horizon_summary(
     return W.horizon_summary(_horizons(spark, tables_dir, pane_ms, horizon_ms))
 
 
+def occupancy_over_time(spark: SparkSession, tables_dir: str, pane_ms: int = S.PANE_MS) -> DataFrame:
+    """Per pane with events its entries and exits, and how many people are inside at its end."""
+    return C.occupancy(_events(spark, tables_dir), pane_ms)
+
+
+def door_one_way_runs(spark: SparkSession, tables_dir: str, least: int = runs.LEAST_EVENTS) -> DataFrame:
+    """Unbroken runs of at least ``least`` passages of a door in one direction."""
+    return runs.one_way_runs(_events(spark, tables_dir), least)
+
+
+def door_peak_minute(spark: SparkSession, tables_dir: str, span_ms: int = S.HORIZON_MS) -> DataFrame:
+    """Per door the most passages within any minute, wherever that minute begins."""
+    return runs.peak_spans(_events(spark, tables_dir), span_ms)
+
+
 def encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Door events as message key and compact JSON value."""
     ev = _events(spark, tables_dir)
@@ -298,3 +314,22 @@ def invalid_stat_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejected statistics-topic records with the reason to a quarantine table."""
     path = f"{new_run_dir(spark, 'invalid_stat_records')}/quarantine"
     return _write_and_read(SR.invalid_stat_records(T.spread(T.read_table(spark, tables_dir, T.STAT_RECORDS))), path)
+
+
+def published_stats_audit(spark: SparkSession, tables_dir: str, pane_ms: int = S.PANE_MS) -> DataFrame:
+    """Each published period statistic beside the pane's true total, counted from the raw door topic.
+
+    The topics meet on pane totals: one row for each pane, never one for each event.
+    ``actual_count`` is 0 for a pane without events and null for a period that isn't a pane.
+    """
+    messages = SR.stat_feed(T.spread(T.read_table(spark, tables_dir, T.STAT_RECORDS)), "topic").where(F.col("stat").isin(*S.PERIOD_STATS))
+    totals = C.window_totals(R.valid_events(_records(spark, tables_dir)), pane_ms).select("period_start_ms", F.col("count").alias("total"))
+    start, end = F.col("period_start_ms"), F.col("period_end_ms")
+    # Bounds are compared apart, as their difference can pass the range of a long.
+    is_pane = (F.pmod(start, F.lit(pane_ms)) == 0) & start.between(S.MIN_EVENT_MS - pane_ms, S.MAX_EVENT_MS) & end.between(S.MIN_EVENT_MS, S.MAX_EVENT_MS + pane_ms)
+    is_pane = F.when(is_pane, end - start == pane_ms).otherwise(False)
+    return messages.join(totals, "period_start_ms", "left").select(
+        "topic", "partition", "offset", "stat", "period_start_ms", "period_end_ms",
+        F.col("count").alias("published_count"),
+        F.when(is_pane, F.coalesce("total", F.lit(0))).cast("bigint").alias("actual_count"),
+    )
