@@ -37,9 +37,11 @@ def fold_before(rows: DataFrame, at: str, value: str, to: str, ranges: Sequence[
     earlier = (Window.unboundedPreceding, -1)
     if not ranges:
         return rows.withColumn(to, both(over(value).over(Window.orderBy(at).rowsBetween(*earlier)), F.lit(None)))
-    key, own, before = (f"_{name}_{len(ranges)}" for name in ("range", "own", "before"))
+    key, own, before, totalled = (f"_{name}_{len(ranges)}" for name in ("range", "own", "before", "totalled"))
     ranged = rows.withColumn(key, range_start(F.col(at), ranges[0]))
     totals = ranged.groupBy(key).agg(over(value).alias(own))
-    totals = fold_before(totals, key, own, before, ranges[1:], fold).select(key, before)
+    totals = fold_before(totals, key, own, before, ranges[1:], fold).select(F.col(key).alias(totalled), before)
     within = over(value).over(Window.partitionBy(key).orderBy(at).rowsBetween(*earlier))
-    return ranged.join(totals, key).withColumn(to, both(F.col(before), within)).drop(key, before)
+    # Unlike a plain one, this equality adds no filters to one side only, so ``rows`` are worked out once for both.
+    same = F.col(key).eqNullSafe(F.col(totalled))
+    return ranged.join(totals, same).withColumn(to, both(F.col(before), within)).drop(key, before, totalled)
