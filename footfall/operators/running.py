@@ -28,20 +28,20 @@ _FOLDS = {"sum": (F.sum, _add), "max": (F.max, F.greatest)}
 
 
 def fold_before(rows: DataFrame, at: str, value: str, to: str, ranges: Sequence[int], fold: str = "sum") -> DataFrame:
-    """``rows`` with a column ``to``: the sum or maximum of ``value`` over all rows before each one.
+    """``rows`` with a column ``to``: the sum or maximum of ``value`` over all rows with a smaller ``at``.
 
-    ``at`` is the order, a long that is unique. ``ranges`` are lengths in its unit,
-    each a multiple of the one before. The first row has the sum 0 and the maximum null.
+    ``at`` is a long. ``ranges`` are lengths in its unit, each a multiple of the
+    one before. Where no row is smaller the sum is 0 and the maximum null.
     """
     over, both = _FOLDS[fold]
     earlier = (Window.unboundedPreceding, -1)
     if not ranges:
-        return rows.withColumn(to, both(over(value).over(Window.orderBy(at).rowsBetween(*earlier)), F.lit(None)))
+        return rows.withColumn(to, both(over(value).over(Window.orderBy(at).rangeBetween(*earlier)), F.lit(None)))
     key, own, before, totalled = (f"_{name}_{len(ranges)}" for name in ("range", "own", "before", "totalled"))
     ranged = rows.withColumn(key, range_start(F.col(at), ranges[0]))
     totals = ranged.groupBy(key).agg(over(value).alias(own))
     totals = fold_before(totals, key, own, before, ranges[1:], fold).select(F.col(key).alias(totalled), before)
-    within = over(value).over(Window.partitionBy(key).orderBy(at).rowsBetween(*earlier))
+    within = over(value).over(Window.partitionBy(key).orderBy(at).rangeBetween(*earlier))
     # Unlike a plain one, this equality adds no filters to one side only, so ``rows`` are worked out once for both.
     same = F.col(key).eqNullSafe(F.col(totalled))
     return ranged.join(totals, same).withColumn(to, both(F.col(before), within)).drop(key, before, totalled)

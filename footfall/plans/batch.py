@@ -157,10 +157,10 @@ def encode_period_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def door_events_publish(spark: SparkSession, tables_dir: str, topic_name: str = S.DEFAULT_EVENTS_TOPIC) -> DataFrame:
     """Publish the events archive to a door-topic folder; return key and value.
 
-    Each door's events keep their input order: the archive's row order is
-    captured before the keyed repartition and becomes the offset.
+    Each door's events keep their input order: a row's number in the archive,
+    over all its files, becomes the offset.
     """
-    ev = _events(spark, tables_dir).withColumn("_order", F.monotonically_increasing_id())
+    ev = T.read_in_order(spark, tables_dir, T.DOOR_EVENTS, "_order")
     messages = topic.as_messages(
         ev,
         wire.event_key(F.col("door_id")),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall import schemas as S
@@ -19,6 +19,9 @@ DOOR_EVENTS = "door_events"
 PARTIAL_COUNTS = "partial_counts"
 STAT_RECORDS = "stat_records"
 
+#: Most files whose row counts are broadcast (some 200 bytes each); beyond it they are joined by a shuffle.
+MAX_BROADCAST_FILES = 100_000
+
 _STREAM_SCHEMAS = {
     DOOR_RECORDS: S.RECORD_SCHEMA,
     STAT_RECORDS: S.RECORD_SCHEMA,
@@ -36,6 +39,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_in_order(spark: SparkSession, tables_dir: str, name: str, to: str = "row_no") -> DataFrame:
+    """A stored table with each row's number, from 0, in the order of its files' names and their rows.
+
+    Only the rows of each file are counted beforehand. No row moves, and numbers don't
+    depend on how Spark splits the files.
+    """
+    table = read_table(spark, tables_dir, name)
+    placed = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    sizes = table.groupBy(F.col("_metadata.file_path").alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    if len(table.inputFiles()) <= MAX_BROADCAST_FILES:
+        before = F.broadcast(before)
+    return placed.join(before, "_file").select(*table.columns, (F.col("_before") + F.col("_row")).alias(to))
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread a batch scan over the cluster's cores when it arrives in fewer splits.
 

@@ -7,6 +7,10 @@ same jobs where no broker is available, and is what the tests use.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,22 +80,17 @@ def write_topic_folder(messages: DataFrame, path: str, partitions: int, order_co
     """Append messages to a folder as topic records, keyed like a Kafka producer.
 
     A message's topic partition is the hash of its key modulo ``partitions``,
-    so one key always lands in one partition; ``order_col`` (the input order)
-    becomes the offset, so each key's messages keep their order. The files
-    are range-partitioned on (key, order): a key with a large share of the
-    messages is written by several tasks, each holding a contiguous, sorted
-    run of its offsets. Without ``order_col`` offsets are unique but follow
-    no input order.
+    so one key always lands in one partition. ``order_col``, a unique number in
+    input order, becomes the offset, so each key's messages keep their order.
+    Without it offsets are unique but follow no input order. Messages are written
+    where they are, by as many tasks as there are, without a shuffle.
     """
-    seq = F.col(order_col) if order_col else F.monotonically_increasing_id()
-    keyed = messages.withColumn("_seq", seq)
-    placed = keyed.repartitionByRange(int(partitions), "key", "_seq").sortWithinPartitions("key", "_seq")
-    records = placed.select(
+    records = messages.select(
         "key",
         "value",
         "topic",
         F.pmod(F.hash("key"), F.lit(int(partitions))).alias("partition"),
-        F.col("_seq").alias("offset"),
+        (F.col(order_col) if order_col else F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(LOG_APPEND_TIME).alias("timestamp_type"),
         *[c for c in messages.columns if c not in ("key", "value", "topic")],
@@ -107,3 +106,29 @@ def write_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
     """Records of a topic folder, with the record schema."""
     return spark.read.schema(S.RECORD_SCHEMA).parquet(path)
+
+
+# --- start positions --------------------------------------------------------------
+
+
+def offsets_at_time(records: DataFrame, time: str) -> dict[int, int]:
+    """Each topic partition's lowest offset whose record is from ``time`` or later; none if all are older."""
+    since = records.where(F.col("timestamp") >= F.lit(time).cast("timestamp"))
+    return {r["partition"]: r["offset"] for r in since.groupBy("partition").agg(F.min("offset").alias("offset")).collect()}
+
+
+def end_offsets(records: DataFrame) -> dict[int, int]:
+    """The offset after the last record of each topic partition."""
+    return {r["partition"]: r["offset"] + 1 for r in records.groupBy("partition").agg(F.max("offset").alias("offset")).collect()}
+
+
+def from_offsets(records: DataFrame, start: Mapping[int, int]) -> DataFrame:
+    """Records from each topic partition's ``start`` on; a partition without one is read whole."""
+    reached = [(F.col("partition") != p) | (F.col("offset") >= o) for p, o in sorted(start.items())]
+    return records.where(reduce(Column.__and__, reached)) if reached else records
+
+
+def kafka_starting_offsets(topic: str, committed: Mapping[int, int], partitions: int) -> str:
+    """Kafka's JSON of offsets: the committed ones, and the end of partitions without one."""
+    latest = -1
+    return json.dumps({topic: {str(p): committed.get(p, latest) for p in range(partitions)}})

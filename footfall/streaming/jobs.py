@@ -11,6 +11,9 @@ The watermark is the latest valid event time seen minus a delay (default
 late rows with the previous micro-batch's watermark, so an event that arrives
 in the batch right after its pane closed may still count.
 
+Spark's watermark begins at 1970 and would drop what is older, so streams run on a
+clock that is ahead by a whole number of horizons and turn results back at the end.
+
 Exactly-once output comes from the checkpoint plus an idempotent sink: the
 Parquet folder sink commits each batch once, and ``foreachBatch`` writers
 below skip record ids that are already stored.
@@ -18,6 +21,7 @@ below skip record ids that are already stored.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 import hashlib
 from functools import reduce
@@ -49,9 +53,34 @@ class Windows:
     def check(self) -> None:
         S.check_windows(self.pane_ms, self.horizon_ms)
 
+    @property
+    def ahead_ms(self) -> int:
+        """How far the clock of a stream is ahead: whole horizons, so that no valid time lies before 1970."""
+        return -(S.MIN_EVENT_MS // self.horizon_ms) * self.horizon_ms
+
+
+def _moved(time: F.Column, ms: int) -> F.Column:
+    return F.timestamp_micros(F.unix_micros(time) + F.lit(ms * 1000))
+
+
+def with_event_time(events: DataFrame, windows: Windows) -> DataFrame:
+    """A stream whose ``event_time`` is ahead by ``windows.ahead_ms``, with its watermark."""
+    return events.withColumn("event_time", _moved(F.col("event_time"), windows.ahead_ms)).withWatermark("event_time", windows.delay)
+
+
+def turned_back(results: DataFrame, windows: Windows) -> DataFrame:
+    """Results of ``with_event_time`` with their windows and bounds in real time."""
+
+    def real(name: str) -> F.Column:
+        if name == "window":
+            return F.struct(*[_moved(F.col(f"window.{side}"), -windows.ahead_ms).alias(side) for side in ("start", "end")])
+        return F.col(name) - F.lit(windows.ahead_ms) if name.endswith(("_start_ms", "_end_ms")) else F.col(name)
+
+    return results.select(*[real(c).alias(c) for c in results.columns])
+
 
 def counts_from_record_stream(records: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """Per-door pane counts of a raw record stream, each record counted once.
+    """Per-door pane counts of a raw record stream, each record counted once, on the clock of ``with_event_time``.
 
     Deduplication is itself a windowed aggregation keyed by (pane, record id):
     copies of a record fall in the same pane, Spark drops its state when the
@@ -60,7 +89,7 @@ def counts_from_record_stream(records: DataFrame, windows: Windows = Windows())
     however long the topic runs, and the late rule is the same at both levels.
     """
     windows.check()
-    parsed = R.parse_values(records).where(F.col("error").isNull()).withWatermark("event_time", windows.delay)
+    parsed = with_event_time(R.parse_values(records).where(F.col("error").isNull()), windows)
     once = parsed.groupBy(C.pane_of("event_time", windows.pane_ms), *S.RECORD_ID).agg(
         F.max("door_id").alias("door_id"), F.max(F.col("event_type") == S.IN).alias("_in")
     )
@@ -79,7 +108,7 @@ def door_stats_rows(events: DataFrame, windows: Windows = Windows()) -> DataFram
 
 def door_stats_of_records(records: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """All six statistics of a raw record stream, labelled."""
-    return W.stats_feed(counts_from_record_stream(records, windows), windows.pane_ms, windows.horizon_ms)
+    return turned_back(W.stats_feed(counts_from_record_stream(records, windows), windows.pane_ms, windows.horizon_ms), windows)
 
 
 def door_stat_rows(panes: DataFrame) -> DataFrame:
@@ -214,39 +243,56 @@ def door_stats_stream(spark: SparkSession, tables_dir: str, windows: Windows = W
     return spark.read.parquet(f"{run}/{S.DEFAULT_STATS_TOPIC}").select(*S.STAT_COLUMNS)
 
 
-def _event_stream(spark: SparkSession, tables_dir: str, delay: str) -> DataFrame:
-    return T.read_table_stream(spark, tables_dir, T.DOOR_EVENTS).withWatermark("event_time", delay)
+def start_positions(spark: SparkSession, topic_dir: str, committed: Mapping[int, int], folder: str) -> dict[int, int]:
+    """Where a job that takes over a topic folder begins in each topic partition.
+
+    That is a consumer group's ``committed`` offset, else the partition's end at the
+    first start. Positions are kept in ``folder`` and found there by a restart,
+    which must not move them to the topic's new end. Partitions that are
+    added to the topic later have none and are read whole.
+    """
+    if not _table_exists(spark, folder):
+        start = {p: committed.get(p, end) for p, end in topic.end_offsets(spark.read.parquet(topic_dir)).items()}
+        spark.createDataFrame(list(start.items()), "partition int, offset long").coalesce(1).write.mode("append").parquet(folder)
+    return {r["partition"]: r["offset"] for r in spark.read.parquet(folder).collect()}
+
+
+def door_stats_takeover(spark: SparkSession, tables_dir: str, committed: Mapping[int, int], windows: Windows = Windows()) -> DataFrame:
+    """Take over from another statistics job at its consumer group's committed offsets; return what was published."""
+    run = new_run_dir(spark, "door_stats_takeover")
+    start = start_positions(spark, T.table_path(tables_dir, T.DOOR_RECORDS), committed, f"{run}/start")
+    records = topic.from_offsets(_record_stream(spark, tables_dir, T.DOOR_RECORDS), start)
+    _finish(start_door_stats_to_folder(records, f"{run}/{S.DEFAULT_STATS_TOPIC}", f"{run}/checkpoint", windows))
+    return spark.read.schema(S.STAT_SCHEMA).parquet(f"{run}/{S.DEFAULT_STATS_TOPIC}")
+
 
+def _event_stream(spark: SparkSession, tables_dir: str, windows: Windows) -> DataFrame:
+    return with_event_time(T.read_table_stream(spark, tables_dir, T.DOOR_EVENTS), windows)
 
-def stream_door_counts(spark: SparkSession, tables_dir: str, pane_ms: int = S.PANE_MS, delay: str = "0 seconds") -> DataFrame:
+
+def stream_door_counts(spark: SparkSession, tables_dir: str, windows: Windows = Windows()) -> DataFrame:
     """Per-door pane counts, each pane emitted once when the watermark closes it."""
-    counts = C.door_counts(_event_stream(spark, tables_dir, delay), pane_ms)
-    return _run_to_folder(counts, new_run_dir(spark, "stream_door_counts"))
+    counts = C.door_counts(_event_stream(spark, tables_dir, windows), windows.pane_ms)
+    return _run_to_folder(turned_back(counts, windows), new_run_dir(spark, "stream_door_counts"))
 
 
-def stream_window_totals(spark: SparkSession, tables_dir: str, pane_ms: int = S.PANE_MS, delay: str = "0 seconds") -> DataFrame:
+def stream_window_totals(spark: SparkSession, tables_dir: str, windows: Windows = Windows()) -> DataFrame:
     """Pane totals over all doors, emitted when each pane closes."""
-    totals = C.window_totals(_event_stream(spark, tables_dir, delay), pane_ms)
-    return _run_to_folder(totals, new_run_dir(spark, "stream_window_totals"))
+    totals = C.window_totals(_event_stream(spark, tables_dir, windows), windows.pane_ms)
+    return _run_to_folder(turned_back(totals, windows), new_run_dir(spark, "stream_window_totals"))
 
 
-def stream_door_stats(spark: SparkSession, tables_dir: str, pane_ms: int = S.PANE_MS, delay: str = "0 seconds") -> DataFrame:
+def stream_door_stats(spark: SparkSession, tables_dir: str, windows: Windows = Windows()) -> DataFrame:
     """The four door statistics of each closed pane."""
-    panes = W.pane_stats(C.door_counts(_event_stream(spark, tables_dir, delay), pane_ms), pane_ms)
-    return _run_to_folder(door_stat_rows(panes), new_run_dir(spark, "stream_door_stats"))
+    panes = W.pane_stats(C.door_counts(_event_stream(spark, tables_dir, windows), windows.pane_ms), windows.pane_ms)
+    return _run_to_folder(turned_back(door_stat_rows(panes), windows), new_run_dir(spark, "stream_door_stats"))
 
 
-def stream_period_stats(
-    spark: SparkSession,
-    tables_dir: str,
-    pane_ms: int = S.PANE_MS,
-    horizon_ms: int = S.HORIZON_MS,
-    delay: str = "0 seconds",
-) -> DataFrame:
+def stream_period_stats(spark: SparkSession, tables_dir: str, windows: Windows = Windows()) -> DataFrame:
     """The quietest and busiest pane of each closed horizon."""
-    panes = W.pane_stats(C.door_counts(_event_stream(spark, tables_dir, delay), pane_ms), pane_ms)
-    horizons = W.horizon_stats(panes, pane_ms, horizon_ms)
-    return _run_to_folder(period_stat_rows(horizons), new_run_dir(spark, "stream_period_stats"))
+    panes = W.pane_stats(C.door_counts(_event_stream(spark, tables_dir, windows), windows.pane_ms), windows.pane_ms)
+    horizons = W.horizon_stats(panes, windows.pane_ms, windows.horizon_ms)
+    return _run_to_folder(turned_back(period_stat_rows(horizons), windows), new_run_dir(spark, "stream_period_stats"))
 
 
 # --- idempotent table writers for foreachBatch ---------------------------------------

@@ -5,24 +5,22 @@ watermark is the largest event time that arrived before it, minus a delay.
 An event whose pane ends at or before that watermark arrives after its pane
 was closed and published, so the count drops it.
 
-The report replays the archive in arrival order (the order rows are stored)
-without collecting it anywhere: every input split computes its own maximum,
-a running maximum over those per-split maxima (one row per split) gives what
-arrived before each split, and a running maximum inside each split gives the
-rest. No task ever holds more than one input split.
+Events that arrive together, such as the rows of one micro-batch, see the same
+watermark: that of all arrivals before them. The largest event time so far is
+worked out range by range, so no task holds more than one range of arrivals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas as S
+from footfall.operators.running import fold_before, range_start
 from footfall.sources import tables as T
 
-# Largest number of input splits whose per-split maxima are broadcast
-# (16 bytes each); beyond it the join shuffles instead.
-MAX_BROADCAST_SPLITS = 1_000_000
+#: Lengths of the ranges of arrivals within which maxima are folded, in rows.
+ROW_RANGES = (1 << 18, 1 << 36)
 
 LATE_COLUMNS = [
     "door_id",
@@ -35,45 +33,32 @@ LATE_COLUMNS = [
 ]
 
 
-def late_events(events: DataFrame, pane_ms: int = S.PANE_MS, delay_ms: int = 0) -> DataFrame:
+def with_watermark(events: DataFrame, arrival: str, ranges: tuple[int, ...], delay_ms: int = 0) -> DataFrame:
+    """``events`` with ``watermark_us``: the largest event time among earlier arrivals less the delay, null for the first.
+
+    ``arrival`` is a long that rises with time; ``ranges`` are lengths in its unit.
+    """
+    seen = fold_before(events.withColumn("_at", F.unix_micros("event_time")), arrival, "_at", "_seen", ranges, "max")
+    return seen.withColumn("watermark_us", F.col("_seen") - F.lit(delay_ms * 1000)).drop("_at", "_seen")
+
+
+def late_events(events: DataFrame, arrival: str, ranges: tuple[int, ...] = ROW_RANGES, pane_ms: int = S.PANE_MS, delay_ms: int = 0) -> DataFrame:
     """Events whose pane had closed when they arrived, with the watermark then."""
-    tagged = events.select(
-        "door_id",
-        "event_type",
-        "event_time",
-        F.spark_partition_id().alias("_split"),
-        F.monotonically_increasing_id().alias("_arrival"),
-    ).withColumn("_t_us", F.unix_micros("event_time"))
-    per_split = tagged.groupBy("_split").agg(F.max("_t_us").alias("_split_max"))
-    # One row per input split: the window below runs over a table bounded by
-    # the number of splits, never by the number of events.
-    before_split = per_split.select(
-        "_split",
-        F.max("_split_max").over(Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-    )
-    within = Window.partitionBy("_split").orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
-    # The split count is known before running: broadcast only below the bound.
-    if events.rdd.getNumPartitions() <= MAX_BROADCAST_SPLITS:
-        before_split = F.broadcast(before_split)
-    seen = tagged.join(before_split, "_split").withColumn(
-        "_seen_us", F.greatest(F.col("_before"), F.max("_t_us").over(within))
-    )
-    pane_us = pane_ms * 1000
-    pane_start_us = F.col("_t_us") - F.pmod(F.col("_t_us"), F.lit(pane_us))
-    watermark_us = F.col("_seen_us") - F.lit(delay_ms * 1000)
-    flagged = seen.select(
+    at, watermark = F.unix_micros("event_time"), F.col("watermark_us")
+    seen = with_watermark(events, arrival, ranges, delay_ms).withColumn("_pane", range_start(at, pane_ms * 1000))
+    late = seen.where(F.col("_pane") + pane_ms * 1000 <= watermark)
+    return late.select(
         "door_id",
         "event_type",
         "event_time",
-        F.floor(pane_start_us / 1000).cast("bigint").alias("pane_start_ms"),
-        F.floor((pane_start_us + pane_us) / 1000).cast("bigint").alias("pane_end_ms"),
-        F.floor(watermark_us / 1000).cast("bigint").alias("watermark_ms"),
-        (pane_start_us + pane_us <= watermark_us).alias("_late"),
-        ((watermark_us - F.col("_t_us")) / 1000).cast("bigint").alias("late_by_ms"),
+        F.unix_millis(F.timestamp_micros("_pane")).alias("pane_start_ms"),
+        (F.unix_millis(F.timestamp_micros("_pane")) + pane_ms).alias("pane_end_ms"),
+        F.unix_millis(F.timestamp_micros(watermark)).alias("watermark_ms"),
+        ((watermark - at) / 1000).cast("bigint").alias("late_by_ms"),
     )
-    return flagged.where("_late").select(*LATE_COLUMNS)
 
 
 def stream_late_events(spark: SparkSession, tables_dir: str, pane_ms: int = S.PANE_MS, delay_ms: int = 0) -> DataFrame:
-    """Late events of the door events archive, replayed in arrival order."""
-    return late_events(T.read_table(spark, tables_dir, T.DOOR_EVENTS), pane_ms, delay_ms)
+    """Late events of the door events archive, which holds them in the order of their arrival."""
+    events = T.read_in_order(spark, tables_dir, T.DOOR_EVENTS, "_arrival")
+    return late_events(events, "_arrival", pane_ms=pane_ms, delay_ms=delay_ms)
