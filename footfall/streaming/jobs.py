@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-import hashlib
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -40,6 +39,7 @@ from footfall.operators import winners as W
 from footfall.plans.workspace import new_run_dir
 from footfall.sources import tables as T
 from footfall.sources import topic
+from footfall.streaming.counts_table import add_counts, read_counts
 
 
 @dataclass(frozen=True)
@@ -147,10 +147,13 @@ def start_door_stats_to_folder(
 ) -> StreamingQuery:
     """Run the statistics job with a Parquet folder as the stats topic."""
     windows.check()
-    stats = door_stats_of_records(records, windows)
+    return publish_to_folder(stats_messages(door_stats_of_records(records, windows), stats_topic), out_dir, checkpoint_dir, available_now)
+
+
+def publish_to_folder(messages: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Write a stream of messages to a Parquet folder, each micro-batch whole or not at all."""
     writer = (
-        stats_messages(stats, stats_topic)
-        .writeStream.format("parquet")
+        messages.writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
@@ -417,43 +420,17 @@ def stats_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- counts table kept current by a stream ----------------------------------------------
 
 
-def _pane_day(window: str = "window") -> F.Column:
-    """The pane's UTC day, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(f"{window}.start") / 86_400_000_000).cast("int")).alias("pane_day")
-
+def upsert_counts(events: DataFrame, table: str, checkpoint_dir: str, pane_ms: int = S.PANE_MS) -> StreamingQuery:
+    """Add each micro-batch's counts per pane and door to a stored counts table.
 
-def write_counts_table(counts: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Overwrite the day partitions present in ``counts`` (others stay as they are)."""
-    (
-        counts.select(*C.COUNT_COLUMNS, F.lit(batch_id).cast("bigint").alias("applied_batch"), _pane_day())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("pane_day")
-        .parquet(table_dir)
-    )
-
-
-def upsert_counts(events: DataFrame, table_dir: str, staging_dir: str, checkpoint_dir: str, pane_ms: int = S.PANE_MS) -> StreamingQuery:
-    """Add each micro-batch's per-(pane, door) counts to a stored counts table.
-
-    The table is partitioned by the pane's day; a batch rewrites only the days
-    it touches. The merged days are staged first, in a folder that belongs to
-    the checkpoint. A batch that is replayed after a failure finds them there and
-    writes the same days again, so it is neither lost nor added twice. A new
-    checkpoint starts afresh: its events are new.
+    Batches are known by the query's own id, which lives in its checkpoint: a batch
+    that is replayed after a failure isn't added twice, and the first batches of a
+    new checkpoint are new, also at a path that an earlier one had.
     """
 
-    owner = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stage = f"{staging_dir}/{owner}/batch={batch_id}"
-        if not _table_exists(spark, stage):
-            new = C.door_counts(batch, pane_ms).withColumn("pane_day", _pane_day()).persist()
-            touched = spark.read.parquet(table_dir).join(new.select("pane_day").distinct(), "pane_day", "left_semi")
-            C.merge_counts(touched, new).write.mode("overwrite").parquet(stage)
-            new.unpersist()
-        write_counts_table(spark.read.parquet(stage), table_dir, batch_id)
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        add_counts(C.door_counts(batch, pane_ms), table, query_id, batch_id)
 
     return (
         events.writeStream.foreachBatch(write)
@@ -467,8 +444,7 @@ def door_counts_upsert_stream(spark: SparkSession, tables_dir: str, pane_ms: int
     """Keep a stored counts table current from a stream of new door events."""
     run = new_run_dir(spark, "door_counts_upsert_stream")
     table = f"{run}/door_counts"
-    stored = C.merge_partials(T.read_table(spark, tables_dir, T.PARTIAL_COUNTS))
-    write_counts_table(stored, table, -1)
+    add_counts(C.merge_partials(T.read_table(spark, tables_dir, T.PARTIAL_COUNTS)), table, "stored", 0)
     events = T.read_table_stream(spark, tables_dir, T.DOOR_EVENTS)
-    _finish(upsert_counts(events, table, f"{run}/staging", f"{run}/checkpoint", pane_ms))
-    return spark.read.parquet(table).select(*C.COUNT_COLUMNS)
+    _finish(upsert_counts(events, table, f"{run}/checkpoint", pane_ms))
+    return read_counts(spark, table)
