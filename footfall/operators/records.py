@@ -17,6 +17,10 @@ columns instead of the raw payload.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +52,25 @@ def decode_records(records: DataFrame) -> DataFrame:
     return J.with_json_flag(decoded, "value_text", "is_json")
 
 
-def parse_values(records: DataFrame, *keep: str) -> DataFrame:
+def tidied(text: Column) -> Column:
+    """Text without differences of case, character width (Unicode form NFKC) and outer white space.
+
+    Spark has no function for Unicode forms, so this one runs in Python; it is meant for
+    the few records that were rejected.
+    """
+
+    @F.arrow_udf("string")
+    def tidy(batch: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else unicodedata.normalize("NFKC", x).strip().lower() for x in batch.to_pylist()], pa.string())
+
+    return tidy(text)
+
+
+def parse_values(records: DataFrame, *keep: str, mend_direction: Callable[[Column], Column] = lambda text: text) -> DataFrame:
     """Parse every stored row (copies included) into event columns and an error.
 
+    ``mend_direction`` is applied to a direction that is text before it is checked.
+
     ``error`` is the first rule that fails: ``not_json``, ``missing_field``,
     ``bad_event_type`` or ``out_of_range``; the event columns are null then.
     The JSON document and its fields are projected in steps, so each is
@@ -91,7 +111,7 @@ def parse_values(records: DataFrame, *keep: str) -> DataFrame:
         F.when(F.col("_door_kind") == "STRING", J.value_text(F.col("_door"))).alias("_door_text"),
         F.when(F.col("_ts_kind") == "STRING", J.value_text(F.col("_ts"))).alias("_ts_text"),
         F.when(F.col("_kind_kind") == "STRING", J.value_text(F.col("_kind"))).alias("_direction"),
-    )
+    ).withColumn("_direction", mend_direction(F.col("_direction")))
     typed = texts.select(
         *ids,
         "_bad_doc",

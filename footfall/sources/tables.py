@@ -18,6 +18,7 @@ DOOR_RECORDS = "door_records"
 DOOR_EVENTS = "door_events"
 PARTIAL_COUNTS = "partial_counts"
 STAT_RECORDS = "stat_records"
+DOOR_ARRIVALS = "door_arrivals"
 
 #: Most files whose row counts are broadcast (some 200 bytes each); beyond it they are joined by a shuffle.
 MAX_BROADCAST_FILES = 100_000

@@ -325,7 +325,8 @@ def append_new_records(batch: DataFrame, table_dir: str, first_batch: bool) -> N
         )
         stored = batch.sparkSession.read.parquet(table_dir).where(in_batch).select(*S.RECORD_ID)
         rows = rows.join(stored, S.RECORD_ID, "left_anti")
-    rows.write.mode("append").partitionBy("topic", "partition").parquet(table_dir)
+    # Each topic partition goes to few tasks, and to more than one if it is large.
+    rows.hint("rebalance", "topic", "partition").write.mode("append").partitionBy("topic", "partition").parquet(table_dir)
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -345,13 +346,18 @@ def _read_or_empty(like: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*like.columns) if _table_exists(spark, path) else spark.createDataFrame([], like.schema)
 
 
+def _with_payload_of_rejected(parsed: DataFrame) -> DataFrame:
+    """Parsed records that carry their raw key and value only where they are needed, in the quarantine."""
+    return parsed.withColumns({c: F.when(F.col("error").isNotNull(), F.col(c)) for c in ("key", "value")})
+
+
 def _landed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNull()).select(*R.VALID_COLUMNS, F.col("timestamp").alias("published_at"))
 
 
 def land_events(records: DataFrame, events_dir: str, quarantine_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Land valid events keyed by record id, and quarantine invalid records."""
-    parsed = R.parse_values(records, "key", "value", "timestamp")
+    parsed = _with_payload_of_rejected(R.parse_values(records, "key", "value", "timestamp"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -380,6 +386,32 @@ def events_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_or_empty(like, f"{run}/events")
 
 
+def replay_quarantine(spark: SparkSession, events_dir: str, quarantine_dir: str, out_dir: str) -> None:
+    """Recover quarantined records whose direction is only misspelt in case, width or outer white space.
+
+    Their events are added to the events table, each once even if the replay is
+    repeated. ``out_dir``, a new folder, gets them as ``recovered``, and all other
+    records with their reason as ``quarantine``, to be used in place of the old one.
+    """
+    held = spark.read.parquet(quarantine_dir)
+    misspelt = held.where(F.col("error") == R.BAD_EVENT_TYPE)
+    parsed = R.parse_values(misspelt, "timestamp", mend_direction=R.tidied).where(F.col("error").isNull())
+    _landed(parsed).write.parquet(f"{out_dir}/recovered")
+    recovered = spark.read.parquet(f"{out_dir}/recovered")
+    append_new_records(recovered, events_dir, not _table_exists(spark, events_dir))
+    held.join(recovered.select(*S.RECORD_ID), S.RECORD_ID, "left_anti").write.parquet(f"{out_dir}/quarantine")
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the door topic, replay its quarantine, and return the recovered events."""
+    run = new_run_dir(spark, "quarantine_replay")
+    events, quarantine = f"{run}/events", f"{run}/quarantine"
+    _finish(land_events(_record_stream(spark, tables_dir, T.DOOR_RECORDS), events, quarantine, f"{run}/checkpoint"))
+    if _table_exists(spark, quarantine):
+        replay_quarantine(spark, events, quarantine, f"{run}/replay")
+    return _read_or_empty(_landed(R.parse_values(spark.createDataFrame([], S.RECORD_SCHEMA), "timestamp")), f"{run}/replay/recovered")
+
+
 def _fed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNull()).select(
         *S.RECORD_ID,
@@ -389,7 +421,7 @@ def _fed(parsed: DataFrame) -> DataFrame:
 
 def ingest_stat_feed(records: DataFrame, feed_dir: str, quarantine_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Decode a statistics-topic stream into a typed table plus a quarantine."""
-    parsed = SR.parse_stat_values(records, "key", "value", "timestamp")
+    parsed = _with_payload_of_rejected(SR.parse_stat_values(records, "key", "value", "timestamp"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
