@@ -67,8 +67,10 @@ def vectors(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             folded = _FOLDED[data]
             n = max(0, len(data) - 2)
             slot = ((folded[:n] << np.uint32(16) | folded[1 : n + 1] << np.uint32(8) | folded[2 : n + 2]) * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BITS)
-            text = np.repeat(np.arange(j - i), np.diff(offsets))[:n]
-            counts = np.bincount(text << _BITS | slot, minlength=(j - i) << _BITS).reshape(j - i, 1 << _BITS)
+            text = np.repeat(np.arange(j - i), np.diff(offsets))
+            # Trigrams that reach into the next text belong to none; they are counted in a row of their own.
+            owner = np.where(text[:n] == text[2:], text[:n], j - i)
+            counts = np.bincount(owner << _BITS | slot, minlength=(j - i + 1) << _BITS).reshape(-1, 1 << _BITS)[: j - i]
             out = np.sqrt(counts, dtype=np.float32)
             yield k + i, out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
@@ -157,7 +159,8 @@ def fit(documents: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
     known = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = known.groupBy("lang").count()
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count") < 1_000_000 * per_language
-    sample = stored(known.join(sizes, "lang").where(chance).select("doc_id", "text", "lang").mapInArrow(_packed, "doc_id long, lang string, vector binary"), "language_sample")
+    # One row for each language, as the model has too; texts stay where they are.
+    sample = stored(known.join(F.broadcast(sizes), "lang").where(chance).select("doc_id", "text", "lang").mapInArrow(_packed, "doc_id long, lang string, vector binary"), "language_sample")
     languages = sorted(r[0] for r in sample.select("lang").distinct().collect())
     groups = {language: family(language) for language in languages}
     pairs = [(a, b, a, b) for a, b in combinations(languages, 2) if groups[a] == groups[b]]

@@ -92,7 +92,8 @@ class Encoder:
         for word in words:
             body = word.rstrip(_MARKS)
             tail = known.get(word[len(body) :])
-            if tail is not None and body.isalpha() and (body.isascii() or max(body) < "\u0250"):
+            # The tokenizer lower-cases the dotted capital I in another way than Python.
+            if tail is not None and body.isalpha() and (body.isascii() or max(body) < "\u0250" and "\u0130" not in body):
                 low = body.lower()
                 if not low.isascii():
                     low = codecs.charmap_decode(low.encode(), "strict", letters)[0]

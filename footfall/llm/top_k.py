@@ -99,7 +99,7 @@ class ImpactIndex:
 def _searched(k: int):
     def search(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
-        vectors = block["vector"].chunk(0) if block["vector"].num_chunks else pa.array([], pa.list_(pa.int32()))
+        vectors = block["vector"].chunk(0) if block["vector"].num_chunks else pa.array([], pa.list_(pa.int64()))
         width = int(np.diff(np.asarray(vectors.offsets)).max(initial=1))
         asks = block["asks"].to_numpy()
         ids, matrix = block["id"].to_numpy(), _matrix(vectors, width)
@@ -132,7 +132,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
 def quantised(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """``id`` and ``vector`` of every valid row, components as the floor of ``scale`` times their value."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return embeddings.where(F.col("embedding").isNotNull() & finite).select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(scale * x.cast("double")).cast("int")).alias("vector"))
+    return embeddings.where(F.col("embedding").isNotNull() & finite).select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(scale * x.cast("double"))).alias("vector"))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -155,6 +156,17 @@ def test_token_files_round_trip(spark, texts, documents, name):
     assert _by_id(token_files.read_digests(spark, folder), "start", "n_tokens", "ids_crc32") == expected
 
 
+def test_latin_words_encode_like_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng, tokenizer = random.Random(5), Tokenizer.from_file(path)
+    letters = [chr(c) for c in range(0x41, 0x250) if chr(c).isalpha()]
+    texts = ["İstanbul", "KİM ve İZ", *(" ".join("".join(rng.choices(letters, k=rng.randint(1, 7))) + rng.choice(["", ".", "!?"]) for _ in range(40)) for _ in range(60)), " ".join(letters)]
+    with open(path, encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    kind = np.uint32 if encoder.wide else np.uint16
+    assert [np.frombuffer(x, kind).tolist() for x in encoder.encode(texts)] == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 def test_mixture_meets_its_targets(documents, nothing):
     rows = mixture.schedule(documents, mixture.word_count(F.col("text"))).select("row.*", F.struct("size", "source_size", "target", "taken").alias("x")).collect()
     taken, target = {}, {}
@@ -180,6 +192,9 @@ def test_top_k(spark):
     scores = whole @ whole.T
     assert got == {q: sorted(((i, int(scores[q, i])) for i in range(400) if i != q), key=lambda x: (-x[1], x[0]))[:20] for q in range(0, 400, 20)}
     assert top_k.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
+    large = top_k.quantised(spark.createDataFrame([(0, [1e9, 0.5]), (1, [2.0, -1e9]), (2, [1.0, 3.0])], "vec_id long, embedding array<double>"))
+    scores = {(r["query_id"], r["vec_id"]): r["score"] for r in top_k.top_k(large, large.where("id = 0")).collect()}
+    assert scores == {(0, 1): 64 * 10**9 * 128 - 32 * 64 * 10**9, (0, 2): 64 * 10**9 * 64 + 32 * 192}
 
 
 @pytest.mark.parametrize("width", [64, 255, 256, 384, 768])
@@ -227,6 +242,11 @@ def test_language(spark, nothing):
     assert all(got[i][0] == lang for i, _, lang in rows) and {got[i] for i in (900, 901, 902)} == {("und", 0.0)}
     assert all(0 <= s <= 1 for _, s in got.values())
     assert language.fit(nothing).within == {}
+    texts = ["cat", "é", "", "ab", *(r[1] for r in rows[:50])]
+    alone = [next(language.vectors(pa.array([x])))[1][0].tobytes() for x in texts]
+    for order in (texts, texts[::-1]):
+        together = [v.tobytes() for _, many in language.vectors(pa.array(order)) for v in many]
+        assert dict(zip(order, together)) == dict(zip(texts, alone))
 
 
 def test_web_text(spark):
