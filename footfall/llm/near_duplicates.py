@@ -210,6 +210,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     held = often_taken(documents.select("text"), lambda texts: (tokens for _, tokens in shingle_sets(texts)), COMMON)
     cut = stored(documents.mapInArrow(_prefixes(held), "doc_id long, n_shingles long, same binary, alike binary, prefix array<long>, parity array<long>"), "near_duplicate_prefixes")
+    held.destroy()
 
     # One document for each different set; its group's smallest id stands for the group.
     worded = cut.where("n_shingles > 0")
@@ -223,6 +224,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     tokens = met.join(leaders, met["doc_id"] == leaders["group_id"]).select("group_id", "n", F.explode("tokens").alias("t")).select("group_id", "n", "t.*")
     shared = tokens.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     shared = stored(tokens.join(shared, "token"), "near_duplicate_tokens")
+    twice.destroy()
 
     # A star: each set against one of its token's, which joins most copies.
     alone = sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)

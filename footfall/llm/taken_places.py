@@ -26,7 +26,7 @@ def places(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BITS)).astype(np.uint32)
 
 
-def is_set(held: bytes, at: np.ndarray) -> np.ndarray:
+def is_set(held: bytes | bytearray, at: np.ndarray) -> np.ndarray:
     return np.frombuffer(held, np.uint8)[at >> np.uint32(3)] >> (at & np.uint32(7)).astype(np.uint8) & 1 == 1
 
 
@@ -41,7 +41,10 @@ def _unpacked(packed: bytes) -> np.ndarray:
 
 
 def often_taken(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]], least: int) -> Broadcast:
-    """The map of places that are taken ``least`` times or more; ``hashes`` gives those of a batch of texts."""
+    """The map of places that are taken ``least`` times or more; ``hashes`` gives those of a batch of texts.
+
+    Whoever asks for a map destroys it once all results that need it are stored.
+    """
 
     def packed(found: list[np.ndarray]) -> pa.RecordBatch:
         place = np.concatenate(found)
@@ -70,5 +73,9 @@ def often_taken(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarr
         return pa.table([part["part"].slice(0, 1), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["part", "places"])
 
     rows = texts.mapInArrow(taken, "part int, places binary").groupBy("part").applyInArrow(met, "part int, places binary").collect()
-    by_part = {r["part"]: bytes(r["places"]) for r in rows}
-    return texts.sparkSession.sparkContext.broadcast(b"".join(by_part.get(p, bytes(1 << (_PART_BITS - 3))) for p in range(PARTS)))
+    size = 1 << (_PART_BITS - 3)
+    held = bytearray(PARTS * size)
+    while rows:  # each part is let go once it is in the map
+        part, bits = rows.pop()
+        held[part * size : (part + 1) * size] = bits
+    return texts.sparkSession.sparkContext.broadcast(held)
