@@ -3,7 +3,7 @@
 Hashes are places in a map of ``2**BITS`` bits. Each task sends the places that
 its hashes take, as packed numbers by part of the map; a bit is set where enough
 of them meet. Different hashes can share a place, so a set bit means "maybe
-often", a clear one "surely not". The map's size is fixed: 32 MB.
+often", a clear one "surely not". The map's size is fixed: 16 MB.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-BITS, PARTS = 28, 64
+BITS, PARTS = 27, 64
 _PART_BITS = BITS - 6
 #: Places that a task gathers before it sends them, which bounds its memory.
 PORTION = 1 << 20
