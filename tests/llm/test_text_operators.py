@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -293,7 +294,36 @@ def test_web_text_keeps_pages_under_two_addresses(spark):
         ("<article><p>Told here.</p></article><div class='sidebar'><article>Next</article></div>", (True, ["Told here."])),
         ("<p>Told here.</p><div id='comments'><article class='comment-body'>First, and at length!</article></div>", (False, ["Told here."])),
         ("<div class='ad'>Buy</div>", (False, [])),
+        ("<article><section class='related-work'>Others wrote this.</section><section id='social-policy'>Who pays?</section></article>", (True, ["Others wrote this.", "Who pays?"])),
+        ("<article>Told here.<div class='related-posts'>Next</div><ul class='share_buttons'><li>Send</ul><div id='comments'>First!</div></article>", (True, ["Told here."])),
+        ("<article><p data-id='ad' id='a1'>Told here.</p></article>", (True, ["Told here."])),
     ],
 )
 def test_names_of_elements_around_the_main_text(html, expected):
     assert web_text.page_blocks(html) == expected
+
+
+@pytest.mark.parametrize(
+    "html, expected",
+    [
+        ("""<div class="a"">Told here.</div>""", ["Told here."]),
+        ("<p title=it's>Told here.</p><p title='>'>And here.</p>", ["Told here.", "And here."]),
+        ("""<p title="never closed>Told here.</p>""", ["Told here."]),
+        ("2 < 3 and 3 > 2<!-- > --><!--> so it is<!-- the end", ["2 < 3 and 3 > 2 so it is"]),
+        ("<span><div class='ad'>Buy</span> now</div>Told here.", ["Told here."]),
+        ("Told here.<p class='x", ["Told here."]),
+    ],
+)
+def test_broken_markup_leaves_no_tags(html, expected):
+    assert web_text.page_blocks(html)[1] == expected
+
+
+@pytest.mark.parametrize("part", ["<span>", "</div>", "<a ", "<!-", "<p =\"", "<b>x</i>", "<div>", "<![CDATA["])
+def test_time_for_broken_pages_grows_with_their_length(part):
+    def seconds(n):
+        start = time.process_time()
+        web_text.page_blocks("<div>" + part * n + "</span>" * n + "</div>" * n)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(40_000) < 12 * seconds(10_000) + 0.5
