@@ -21,12 +21,21 @@ PAGES = "pages"
 __all__ = ["BENCHMARK", "DOCUMENTS", "EMBEDDINGS", "LABELS", "PAGES", "read_table", "stored", "written_order"]
 
 
+#: Lets shuffle files go as soon as the query that needed them ends.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new shared folder and read back."""
+    """``df`` written to a new shared folder and read back; the shuffle files behind it are removed."""
     spark: SparkSession = df.sparkSession
     path = new_run_dir(spark, name)
     schema = df.schema
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(schema).parquet(path)
 
 
