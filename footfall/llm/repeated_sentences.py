@@ -1,15 +1,19 @@
 """Removing passages that repeat, sentence by sentence.
 
-Sentences of ``PART_WORDS`` words or more are cut into parts. A run is a few
-consecutive parts that together have at least ``RUN_WORDS`` words: for each part
-the shortest one that starts with it and the shortest one that ends with it.
-Every run of every document is hashed and the hashes are joined over the corpus.
-Parts that a repeated run covers are removed, except where the run stands first
-(smallest doc_id, then place).
-
-A long sentence is cut before the word with the smallest hash among any
-``PART_WORDS`` in a row. Copies of a passage are so cut at the same words,
-whatever stands around them, and a repeated passage of ``2 * PART_WORDS - 1 +
+A run is the shortest one of several consecutive sentences with at least
+``RUN_WORDS`` words. Every run of every document is hashed and the hashes are
+joined over the corpus. What a repeated run covers is removed, except where the
+run stands first (smallest doc_id, then place). A single sentence that others
+also say stays.
+
+Repeated passages rarely begin and end with a sentence. So sentences of
+``PART_WORDS`` words or more are cut into parts, and runs begin and end with
+those: a long sentence is cut before the word with the smallest hash among any
+``PART_WORDS`` in a row, which cuts copies at the same words, whatever stands
+around them. If a run has enough words within one sentence, it goes on to that
+sentence's end, and ``NEXT_WORDS`` of the next sentence must be the same too (or
+to its beginning, with the words before). Only sentences of ``LONG`` words or
+more count as several. So a repeated passage of ``2 * PART_WORDS - 1 +
 RUN_WORDS`` words (49) holds a whole run wherever it begins and ends.
 
 Sentences end at a word that ends in ``.``, ``!`` or ``?``, or at a line end.
@@ -32,6 +36,8 @@ from footfall.llm.tables import DOCUMENTS, read_table
 
 RUN_WORDS = 20
 PART_WORDS = 15
+NEXT_WORDS = 5
+LONG = 40
 
 _CLOSING = np.isin(np.arange(256), list(b".!?"))
 _OPEN_MARKS = np.isin(np.arange(256), list(b"\"')]"))
@@ -70,19 +76,31 @@ def _parts(words: scan.Words, edges: np.ndarray) -> np.ndarray:
     return np.union1d(edges, at[whole])
 
 
-def _runs(words: scan.Words, edges: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and end part of every run, each once."""
-    n = len(edges) - 1
-    text_of = np.searchsorted(words.first, edges[:-1], "right") - 1
-    number = np.arange(n)
-    end = np.searchsorted(edges, edges[:-1] + least)
-    whole = end <= n
-    begin = np.searchsorted(edges, edges[1:] - least, "right") - 1
-    good = edges[1:] >= least
-    pairs = np.concatenate([np.stack([number[whole], end[whole]], 1), np.stack([begin[good], number[good] + 1], 1)])
-    pairs = pairs[text_of[pairs[:, 0]] == text_of[pairs[:, 1] - 1]]
-    code = np.unique(pairs[:, 0] * (n + 1) + pairs[:, 1])
-    return code // (n + 1), code % (n + 1)
+def _runs(words: scan.Words, sentences: np.ndarray, edges: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """(text, first part, end part, hash) of every run, each once."""
+    part = np.arange(len(edges) - 1)
+    text = np.searchsorted(words.first, edges[:-1], "right") - 1
+    sentence = np.searchsorted(sentences, edges[:-1], "right") - 1
+    begins, ends = sentences[sentence], sentences[sentence + 1]
+    last = np.searchsorted(edges, edges[:-1] + least) - 1
+    first = np.searchsorted(edges, edges[1:] - least, "right") - 1
+
+    forward = part[edges[:-1] + least <= words.first[text + 1]]
+    backward = part[edges[1:] - least >= words.first[text]]
+    pairs = np.concatenate([np.stack([forward, last[forward]], 1), np.stack([first[backward], backward], 1)])
+    several = (sentence[pairs[:, 0]] != sentence[pairs[:, 1]]) | ((ends - begins)[pairs[:, 0]] >= LONG)
+    code = np.unique(pairs[several] @ np.array([len(edges), 1]))
+    a, b = code // len(edges), code % len(edges) + 1
+
+    # Runs within a sentence, with words of the next or of the one before.
+    forward = forward[(sentence[last[forward]] == sentence[forward]) & (ends[forward] + NEXT_WORDS <= words.first[text[forward] + 1])]
+    backward = backward[(sentence[first[backward]] == sentence[backward]) & (begins[backward] - NEXT_WORDS >= words.first[text[backward]])]
+    kind = np.repeat(np.arange(3, dtype=np.uint64), [len(a), len(forward), len(backward)])
+    hashes = words.between(np.concatenate([edges[a], edges[forward], begins[backward] - NEXT_WORDS]), np.concatenate([edges[b], ends[forward] + NEXT_WORDS, edges[backward + 1]]))
+    a = np.concatenate([a, forward, np.searchsorted(edges, begins[backward])])
+    b = np.concatenate([b, np.searchsorted(edges, ends[forward]), backward + 1])
+    # Runs of different kinds may have the same words but cover different parts.
+    return text[a], a, b, hashes + kind
 
 
 def _hashed_runs(least: int):
@@ -90,15 +108,14 @@ def _hashed_runs(least: int):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for i, _, data, offsets in scan.chunks(batch.column("text")):
-                words, edges = _sentences(data, offsets)
-                if len(edges) < 2:
+                words, sentences = _sentences(data, offsets)
+                if len(sentences) < 2:
                     continue
-                edges = _parts(words, edges)
-                first, end = _runs(words, edges, least)
-                text = np.searchsorted(words.first, edges[first], "right") - 1
+                edges = _parts(words, sentences)
+                text, first, end, hashes = _runs(words, sentences, edges, least)
                 before = np.searchsorted(edges, words.first[text])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.between(edges[first], edges[end]).view(np.int64)), pa.array(ids[i + text].astype(np.int64)), pa.array((first - before).astype(np.int32)), pa.array((end - before).astype(np.int32))],
+                    [pa.array(hashes.view(np.int64)), pa.array(ids[i + text].astype(np.int64)), pa.array((first - before).astype(np.int32)), pa.array((end - before).astype(np.int32))],
                     ["key", "doc_id", "first", "end"],
                 )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from footfall.llm import decontaminate, language, mixture, near_duplicates, repeated_bytes, repeated_sentences, token_files, top_k, toxicity, web_text
+from footfall.llm.repeats import later_occurrences
 from footfall.plans.workspace import new_run_dir
 
 FOLD = str.maketrans({c: c + 32 for c in range(65, 91)})
@@ -121,6 +122,27 @@ def test_repeated_sentences(spark, nothing):
     assert repeated_sentences.remove_repeated_sentences(nothing).count() == 0
 
 
+def test_single_sentences_stay(spark):
+    rng = random.Random(6)
+    shared = [" ".join(f"s{rng.randrange(10**6)}" for _ in range(n)) + "." for n in (24, 39, 24)]
+    own = iter(" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) + "." for _ in range(99))
+    rows = [(i, " ".join([next(own), shared[0], next(own), shared[1], next(own), shared[2]])) for i in range(4)]
+    rows += [(8, shared[0]), (9, f"{next(own)} {shared[1]} {shared[2]} {next(own)}"), (10, f"{next(own)} {shared[1]} {shared[2]} {next(own)}")]
+    got = _by_id(repeated_sentences.remove_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")), "n_removed")
+    assert got == {i: (2 if i == 10 else 0,) for i, _ in rows}
+
+
+def test_later_occurrences_of_hot_and_rare_keys(spark):
+    rows = [(7 if i % 3 else i // 6, i, i % 5) for i in range(60_000)]
+    seen, expected = set(), set()
+    for key, i, x in rows:
+        if key in seen:
+            expected.add((key, i, x))
+        seen.add(key)
+    found = later_occurrences(spark.createDataFrame(rows, "key long, doc_id long, x long").repartition(5), "doc_id")
+    assert found.columns == ["key", "doc_id", "x"] and {tuple(r) for r in found.collect()} == expected
+
+
 def test_repeated_passages_within_sentences(spark):
     rng = random.Random(11)
 
