@@ -3,11 +3,13 @@
 Vectors are small integers. A block of vectors is indexed like documents in a
 text index: for each dimension, postings sorted by value and cut into segments.
 A query multiplies a segment's values by its own component; the largest product
-is the segment's impact. Segments are processed by descending impact, adding to
-the vectors' scores. What a vector has not got yet is at most the next impact
-for each dimension still open, so once that cannot lift it to the k-th best
-score known, it is out. Processing stops when this proves that only a few
-vectors are left; those are scored exactly.
+is the segment's impact. Segments with the highest impacts add their products to
+the vectors' scores; for the others, a vector gets the impact of the segment it is
+in, which is at least what it is missing. So once that sum is below the k-th best
+score known, the vector is out. The few that are left are scored exactly.
+
+A block's postings are kept as matrices, one for each level of segments, so many
+queries are answered at a time by matrix products.
 
 Queries and candidates meet in blocks, so tasks stay small and even. Vectors
 that are null or hold a null or a number that isn't finite take no part; missing
@@ -25,12 +27,12 @@ from footfall.llm.tables import EMBEDDINGS, read_table
 
 TOP = 20
 SCALE = 64
-#: Vectors and queries in a block.
-BLOCK, QUERIES = 16_384, 512
+#: Vectors and queries in a block, and queries answered at a time.
+BLOCK, QUERIES, AT_ONCE = 8_192, 4_096, 256
 #: Segments of each dimension's postings.
-SEGMENTS = 8
-#: Processing stops once at most this share of a block can still be among the best.
-FEW = 0.02
+SEGMENTS = 4
+#: Share of the segments whose products are added; the others count by their impact. It changes speed only.
+ADDED = 0.75
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -47,53 +49,71 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        n, self.width = vectors.shape
+        n, width = vectors.shape
+        self.largest = np.abs(vectors).max(axis=0, initial=0).astype(float)
+        order = np.argsort(vectors, axis=0, kind="stable")
         edges = np.linspace(0, n, min(SEGMENTS, max(1, n)) + 1).astype(int)
-        self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
-        values = np.take_along_axis(vectors.T, self.order, axis=1)
-        self.segments = [(d, a, b) for d in range(self.width) for a, b in zip(edges[:-1], edges[1:]) if b > a]
-        self.dimension = np.array([d for d, _, _ in self.segments], int)
-        self.low = np.array([values[d, a] for d, a, _ in self.segments])
-        self.high = np.array([values[d, b - 1] for d, _, b in self.segments])
-        # Scores are kept with the number of dimensions seen in their lowest bits, as many as the width needs.
-        self.bits = self.width.bit_length()
-        self.values = values << self.bits
-        self.largest = np.abs(vectors).max(axis=0, initial=0)
-
-    def _exact(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return self.vectors[rows] @ query
+        bounds = [np.take_along_axis(vectors, order[[a, b - 1]], axis=0) for a, b in zip(edges[:-1], edges[1:]) if b > a]
+        self.low, self.high = (np.array([x[end] for x in bounds]).reshape(-1, width) for end in (0, 1))
+        level = np.empty(order.shape, np.int8)
+        np.put_along_axis(level, order, np.repeat(np.arange(len(edges) - 1, dtype=np.int8), np.diff(edges))[:, None], axis=0)
+        self.level = level
+        self.postings = {}
+
+    def _levels(self, number: type) -> list[np.ndarray]:
+        """For each level of segments the values of its vectors, and which vectors it holds, by dimension."""
+        if number not in self.postings:
+            held = [self.level == k for k in range(len(self.low))]
+            self.postings[number] = [np.hstack([self.vectors * h, h]).astype(number) for h in held]
+        return self.postings[number]
+
+    def _at_most(self, queries: np.ndarray, number: type) -> np.ndarray:
+        """For each query and vector a sum that its score can't exceed."""
+        impact = np.maximum(queries[:, None] * self.low, queries[:, None] * self.high)
+        by_impact = np.argsort(-impact.reshape(len(queries), -1), axis=1, kind="stable")
+        added = np.zeros(by_impact.shape, bool)
+        np.put_along_axis(added, by_impact[:, : int(ADDED * by_impact.shape[1])], True, axis=1)
+        added = added.reshape(impact.shape)
+        total = np.zeros((len(queries), len(self.ids)), number)
+        for k, level in enumerate(self._levels(number)):
+            total += np.hstack([queries * added[:, k], impact[:, k] * ~added[:, k]]).astype(number) @ level.T
+        return total
+
+    def _exact(self, queries: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The score of each of the ``rows`` for the query whose number stands beside it."""
+        parts = range(0, len(rows), BLOCK)
+        return np.concatenate([np.zeros(0, np.int64), *(np.einsum("ij,ij->i", queries[asking[i : i + BLOCK]], self.vectors[rows[i : i + BLOCK]]) for i in parts)])
+
+    def _possible(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of queries and of vectors that may be among their k best."""
+        n, largest = len(self.ids), (np.abs(queries) @ self.largest).max(initial=0)
+        others = self.ids != query_ids[:, None]
+        if n <= 4 * k or largest >= 1 << 53:  # beyond it, sums of products would be rounded
+            return np.nonzero(others)
+        total = self._at_most(queries, np.float32 if largest < 1 << 24 else np.float64)
+        total[~others] = -np.inf
+        nearest = np.argpartition(total, n - 2 * k, axis=1)[:, n - 2 * k :]
+        known = self._exact(queries, np.repeat(np.arange(len(queries)), 2 * k), nearest.ravel()).reshape(nearest.shape)
+        # A query's own rows are no matches, so their scores say nothing about the k-th best.
+        known = np.where(np.take_along_axis(others, nearest, axis=1), known, np.iinfo(np.int64).min)
+        return np.nonzero(others & (total >= np.sort(known, axis=1)[:, -k, None]))
+
+    def search_all(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of every query's k best vectors the query's number, the id and the score, best first, ties to the smaller id."""
+        found = []
+        for i in range(0, len(queries), AT_ONCE):
+            some = queries[i : i + AT_ONCE]
+            asking, rows = self._possible(query_ids[i : i + AT_ONCE], some, k)
+            scores = self._exact(some, asking, rows)
+            order = np.lexsort((self.ids[rows], -scores, asking))
+            asking = asking[order]
+            best = np.arange(len(order)) - np.searchsorted(asking, asking) < k
+            found.append((asking[best] + i, self.ids[rows[order[best]]], scores[order[best]]))
+        return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the k best vectors but the query's own, best first, ties to the smaller id."""
-        n = len(self.ids)
-        own = np.flatnonzero(self.ids == query_id)
-        members = np.arange(n)
-        if n > 4 * k and float(np.abs(query) @ self.largest.astype(float)) < 1 << (62 - self.bits):
-            weight = query[self.dimension]
-            impact = np.maximum(weight * self.low, weight * self.high)
-            by_impact = np.argsort(-impact, kind="stable")
-            seen = (1 << self.bits) - 1
-            scores, best, step = np.zeros(n, np.int64), None, max(1, len(by_impact) // 16)
-            for done, s in enumerate(by_impact.tolist(), 1):
-                d, a, b = self.segments[s]
-                if weight[s]:
-                    scores[self.order[d, a:b]] += self.values[d, a:b] * weight[s] + 1
-                else:
-                    scores[self.order[d, a:b]] += 1
-                if done % step or done < 3 * step or done == len(by_impact):
-                    continue
-                nearest = np.argpartition(scores, n - 3 * k)[n - 3 * k :]
-                nearest = nearest[self.ids[nearest] != query_id]
-                known = np.sort(self._exact(query, nearest))[-k]
-                best = known if best is None else max(best, known)
-                possible = (scores >> self.bits) + (self.width - (scores & seen)) * impact[by_impact[done]] >= best
-                if possible.sum() <= max(4 * k, FEW * n):
-                    members = np.flatnonzero(possible)
-                    break
-        members = np.setdiff1d(members, own)
-        exact = self._exact(query, members)
-        top = np.lexsort((self.ids[members], -exact))[:k]
-        return self.ids[members[top]], exact[top]
+        return self.search_all(np.array([query_id]), query[None], k)[1:]
 
 
 def _searched(k: int):
@@ -103,12 +123,9 @@ def _searched(k: int):
         width = int(np.diff(np.asarray(vectors.offsets)).max(initial=1))
         asks = block["asks"].to_numpy()
         ids, matrix = block["id"].to_numpy(), _matrix(vectors, width)
-        found = []
-        if (~asks).any() and asks.any():
-            index = ImpactIndex(ids[~asks], matrix[~asks])
-            found = [(q, *index.search(q, v, k)) for q, v in zip(ids[asks].tolist(), matrix[asks])]
-        parts = [np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]), *(np.concatenate([f[c] for f in found]) if found else [] for c in (1, 2))]
-        return pa.table([pa.array(np.asarray(x, np.int64)) for x in parts], ["query_id", "vec_id", "score"])
+        index = ImpactIndex(ids[~asks], matrix[~asks])
+        asking, found, scores = index.search_all(ids[asks], matrix[asks], k)
+        return pa.table([pa.array(x) for x in (ids[asks][asking], found, scores)], ["query_id", "vec_id", "score"])
 
     return search
 

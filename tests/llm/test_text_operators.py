@@ -220,6 +220,20 @@ def test_top_k(spark):
     assert scores == {(0, 1): 64 * 10**9 * 128 - 32 * 64 * 10**9, (0, 2): 64 * 10**9 * 64 + 32 * 192}
 
 
+def test_top_k_answers_many_queries_at_a_time():
+    rng = np.random.default_rng(5)
+    vectors, ids = rng.normal(0, 8, (3000, 64)).round().astype(np.int64), np.arange(3000) // 2 * 3
+    vectors[100:200] = vectors[100]
+    index, asks = top_k.ImpactIndex(ids, vectors), np.arange(0, 3000, 10)
+    asking, found, exact = index.search_all(ids[asks], vectors[asks], 20)
+    for number, row in enumerate(asks):
+        scores = vectors @ vectors[row]
+        best = [i for i in np.lexsort((ids, -scores)) if ids[i] != ids[row]][:20]
+        assert found[asking == number].tolist() == ids[best].tolist() and exact[asking == number].tolist() == scores[best].tolist()
+    possible, _ = index._possible(ids[asks], vectors[asks], 20)
+    assert len(possible) < 0.1 * len(asks) * len(ids)
+
+
 @pytest.mark.parametrize("width", [64, 255, 256, 384, 768])
 def test_top_k_is_exact_at_any_width(width):
     rng = np.random.default_rng(width)
