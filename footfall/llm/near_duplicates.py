@@ -18,8 +18,11 @@ prefixes.
   so the pairs grow with the prefixes and not with their square. That joins most
   copies into components. Then all candidate pairs that still lie in different
   components are compared, so no link is missed that could join two of them.
-  For hashes that many sets share, the join also compares parity bits: two sets
-  differ in at least as many hashes as in bits, so no similar pair is lost.
+  A pair that shares many hashes is only looked at where the ones just before differ,
+  which holds for the first. What stands before that in either set is missing in
+  the other. For hashes that many sets share, the join also compares parity bits of
+  the common hashes: two sets differ in at least as many of them as in bits. Both
+  counts together can't be too high for similar sets, so no such pair is lost.
 
 Texts without words, null among them, have empty sets and are linked with nothing.
 """
@@ -90,17 +93,17 @@ def _prefixes(often: Broadcast):
             for k, tokens in shingle_sets(batch.column("text")):
                 n = len(tokens)
                 if not n:
-                    rows.append((0, b"", b"", [], _parity(tokens)))
+                    rows.append((0, b"", b"", [], 0, _parity(tokens)))
                     continue
                 is_late = is_set(held, places(tokens))
                 prefix = np.concatenate([tokens[~is_late], tokens[is_late]])[: _prefix_length(n)]
-                rows.append((n, hashlib.blake2b(tokens.tobytes(), digest_size=16).digest(), hashlib.blake2b(prefix.tobytes() + n.to_bytes(8, "little"), digest_size=16).digest(), (prefix & _TOKEN).view(np.int64), _parity(tokens)))
-            n, same, alike, prefix, parity = zip(*rows) if rows else ((), (), (), (), ())
+                rows.append((n, hashlib.blake2b(tokens.tobytes(), digest_size=16).digest(), hashlib.blake2b(prefix.tobytes() + n.to_bytes(8, "little"), digest_size=16).digest(), (prefix & _TOKEN).view(np.int64), n - int(is_late.sum()), _parity(tokens[is_late])))
+            n, same, alike, prefix, early, parity = zip(*rows) if rows else ((), (), (), (), (), ())
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefix])]).astype(np.int32)
             flat = np.concatenate([np.asarray(p, np.int64) for p in prefix]) if prefix else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(alike, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(parity, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "same", "alike", "prefix", "parity"],
+                [ids, pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(alike, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(early, pa.int64()), pa.array(parity, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "same", "alike", "prefix", "early", "parity"],
             )
 
     return cut
@@ -112,7 +115,7 @@ def _spread(prefixes: pa.Array) -> np.ndarray:
 
 
 def _met_elsewhere(twice: Broadcast):
-    """Keeps of each prefix the hashes that may stand in another one, with their places."""
+    """Keeps of each prefix the hashes that may stand in another one, with their places and the hashes just before."""
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +124,8 @@ def _met_elsewhere(twice: Broadcast):
             ends = np.concatenate([[0], np.cumsum(length)])
             keep = np.flatnonzero(is_set(twice.value, places(_spread(prefixes))))
             at = (keep - np.repeat(ends[:-1], length)[keep]).astype(np.int32)
-            kept = pa.StructArray.from_arrays([pa.array(at), prefixes.flatten().take(pa.array(keep))], ["at", "token"])
+            flat = prefixes.flatten().to_numpy(zero_copy_only=False)
+            kept = pa.StructArray.from_arrays([pa.array(at), pa.array(flat[keep]), pa.array(flat[keep - 1], mask=at == 0)], ["at", "token", "before"])
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(keep, ends).astype(np.int32)), kept)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_shingles"), lists], ["doc_id", "n", "tokens"])
 
@@ -153,11 +157,12 @@ def _may_link(n, at, m, other) -> F.Column:
     return (part + whole) * F.least(n - at, m - other) >= part * (n + m)
 
 
-def _may_differ_so(n, m, parity, other) -> F.Column:
-    """Whether sets of n and m hashes can be similar enough by their parity bits; true where these are missing."""
+def _may_differ_so(one: dict[str, F.Column], other: dict[str, F.Column]) -> F.Column:
+    """Whether two sets can be similar enough by their parity bits and what stands before the first hash they share; true where bits are missing."""
     part, whole = SIMILAR
-    differ = sum((F.bit_count(parity[i].bitwiseXOR(other[i])) for i in range(PARITY_WORDS)), F.lit(0))
-    return F.coalesce((part + whole) * differ <= (whole - part) * (n + m), F.lit(True))
+    differ = sum((F.bit_count(one["parity"][i].bitwiseXOR(other["parity"][i])) for i in range(PARITY_WORDS)), F.lit(0))
+    alone = F.least(one["at"], one["early"]) + F.least(other["at"], other["early"])
+    return F.coalesce((part + whole) * (differ + alone) <= (whole - part) * (one["n"] + other["n"]), F.lit(True))
 
 
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -171,6 +176,7 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 _PLACED = ["component", "set_id", "n", "at"]
+_COMPARED = ["before", "early", "parity"]
 
 
 def _labelled(sets: DataFrame, joined: DataFrame) -> DataFrame:
@@ -179,15 +185,15 @@ def _labelled(sets: DataFrame, joined: DataFrame) -> DataFrame:
 
 def _apart(shared: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
     """The places of tokens that still stand in several components, by set."""
-    placed = shared.join(_labelled(sets, joined), "group_id").select("token", *_PLACED)
+    placed = shared.join(_labelled(sets, joined), "group_id").select("token", "before", *_PLACED)
     split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets")).where("low < high").select("token", "sets")
     return stored(placed.join(split, "token"), "near_duplicate_places")
 
 
 def _with_parity(rest: DataFrame, sets: DataFrame) -> DataFrame:
-    """``rest`` with the sets' parity bits where many sets share the token, else null."""
-    crowded = rest.where(F.col("sets") >= CROWDED).join(sets.select("set_id", "parity"), "set_id")
-    return rest.where(F.col("sets") < CROWDED).withColumn("parity", F.lit(None).cast("array<long>")).unionByName(crowded)
+    """``rest`` with the sets' parity bits and number of rare hashes where many sets share the token, else null."""
+    crowded = rest.where(F.col("sets") >= CROWDED).join(sets.select("set_id", "early", "parity"), "set_id")
+    return rest.where(F.col("sets") < CROWDED).withColumns({"early": F.lit(None).cast("long"), "parity": F.lit(None).cast("array<long>")}).unionByName(crowded)
 
 
 def _candidates(met: DataFrame) -> DataFrame:
@@ -208,19 +214,19 @@ def _within_groups(sets: DataFrame, joined: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per document (doc_id, text): ``n_shingles`` and ``component_id``, the smallest id it is linked to directly or through others."""
     documents = documents.select("doc_id", "text")
-    held = often_taken(documents.select("text"), lambda texts: (tokens for _, tokens in shingle_sets(texts)), COMMON)
-    cut = stored(documents.mapInArrow(_prefixes(held), "doc_id long, n_shingles long, same binary, alike binary, prefix array<long>, parity array<long>"), "near_duplicate_prefixes")
+    held = often_taken(documents.select("text"), lambda texts: (tokens for _, tokens in shingle_sets(texts)), COMMON, relative=True)
+    cut = stored(documents.mapInArrow(_prefixes(held), "doc_id long, n_shingles long, same binary, alike binary, prefix array<long>, early long, parity array<long>"), "near_duplicate_prefixes")
     held.destroy()
 
     # One document for each different set; its group's smallest id stands for the group.
     worded = cut.where("n_shingles > 0")
-    sets = worded.groupBy("same", "alike", "n_shingles", "parity").agg(F.min("doc_id").alias("set_id"))
+    sets = worded.groupBy("same", "alike", "n_shingles", "early", "parity").agg(F.min("doc_id").alias("set_id"))
     groups = sets.groupBy("alike").agg(F.min("set_id").alias("group_id"))
-    sets = stored(sets.join(groups, "alike").select("same", "n_shingles", "parity", "set_id", "group_id"), "near_duplicate_groups")
+    sets = stored(sets.join(groups, "alike").select("same", "n_shingles", "early", "parity", "set_id", "group_id"), "near_duplicate_groups")
 
     leaders = sets.where("set_id = group_id").select("group_id")
     twice = often_taken(worded.select("prefix"), lambda prefixes: [_spread(prefixes)], 2)
-    met = worded.select("doc_id", "n_shingles", "prefix").mapInArrow(_met_elsewhere(twice), "doc_id long, n long, tokens array<struct<at:int,token:long>>").where(F.size("tokens") > 0)
+    met = worded.select("doc_id", "n_shingles", "prefix").mapInArrow(_met_elsewhere(twice), "doc_id long, n long, tokens array<struct<at:int,token:long,before:long>>").where(F.size("tokens") > 0)
     tokens = met.join(leaders, met["doc_id"] == leaders["group_id"]).select("group_id", "n", F.explode("tokens").alias("t")).select("group_id", "n", "t.*")
     shared = tokens.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     shared = stored(tokens.join(shared, "token"), "near_duplicate_tokens")
@@ -236,8 +242,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     # All other candidates in different components.
     rest = _with_parity(_apart(shared, sets, joined), sets)
-    others = rest.select("token", *[F.col(c).alias(f"other_{c}") for c in [*_PLACED, "parity"]])
-    near = _may_differ_so(F.col("n"), F.col("other_n"), F.col("parity"), F.col("other_parity"))
+    others = rest.select("token", *[F.col(c).alias(f"other_{c}") for c in [*_PLACED, *_COMPARED]])
+    names = ["n", "at", "early", "parity"]
+    near = _may_differ_so({c: F.col(c) for c in names}, {c: F.col(f"other_{c}") for c in names}) & F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
     pairs = stored(_candidates(rest.join(others, "token").where(F.col("set_id") < F.col("other_set_id")).where(near)).union(_within_groups(sets, joined)), "near_duplicate_pairs")
     if not pairs.isEmpty():
         joined = components(joined.select(F.col("component").alias("a"), F.col("node").alias("b")).union(_verified(pairs, documents)))

@@ -4,10 +4,15 @@ Hashes are places in a map of ``2**BITS`` bits. Each task sends the places that
 its hashes take, as packed numbers by part of the map; a bit is set where enough
 of them meet. Different hashes can share a place, so a set bit means "maybe
 often", a clear one "surely not". The map's size is fixed: 16 MB.
+
+In a large corpus nearly every place is taken by several hashes. A map that only
+has to tell frequent hashes apart can be ``relative``: places count as often taken
+if they are so for a map that is this full, and clear bits promise nothing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -40,17 +45,23 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.uint32)
 
 
-def often_taken(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]], least: int) -> Broadcast:
+def least_for(load: float, least: int) -> int:
+    """How often a place is taken that stands out of a map with ``load`` hashes a place."""
+    return max(least, math.ceil(load + 3 * math.sqrt(load)))
+
+
+def often_taken(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]], least: int, relative: bool = False) -> Broadcast:
     """The map of places that are taken ``least`` times or more; ``hashes`` gives those of a batch of texts.
 
     Whoever asks for a map destroys it once all results that need it are stored.
     """
+    most = 8 * least if relative else least
 
     def packed(found: list[np.ndarray]) -> pa.RecordBatch:
         place = np.concatenate(found)
         place.sort()
-        # More than ``least`` equal places in one portion say nothing new.
-        place = np.concatenate([place[:least], place[least:][place[least:] != place[:-least]]])
+        # More than ``most`` equal places in one portion say nothing new.
+        place = np.concatenate([place[:most], place[most:][place[most:] != place[:-most]]])
         edges = np.searchsorted(place, np.arange(PARTS + 1, dtype=np.uint64) << np.uint64(_PART_BITS))
         return pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), pa.array([_packed(place[a:b] & _IN_PART) for a, b in zip(edges[:-1], edges[1:])], pa.binary())], ["part", "places"])
 
@@ -69,7 +80,8 @@ def often_taken(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarr
     def met(part: pa.Table) -> pa.Table:
         place = np.sort(np.concatenate([_unpacked(p) for p in part["places"].to_pylist()]))
         bits = np.zeros(1 << _PART_BITS, bool)
-        bits[place[least - 1 :][place[least - 1 :] == place[: len(place) - least + 1]]] = True
+        number = least_for(len(place) / len(bits), least) if relative else least
+        bits[place[number - 1 :][place[number - 1 :] == place[: max(0, len(place) - number + 1)]]] = True
         return pa.table([part["part"].slice(0, 1), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["part", "places"])
 
     rows = texts.mapInArrow(taken, "part int, places binary").groupBy("part").applyInArrow(met, "part int, places binary").collect()

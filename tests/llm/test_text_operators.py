@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from footfall.llm import decontaminate, language, mixture, near_duplicates, repeated_bytes, repeated_sentences, token_files, top_k, toxicity, web_text
+from footfall.llm import decontaminate, language, mixture, near_duplicates, repeated_bytes, repeated_sentences, taken_places, token_files, top_k, toxicity, web_text
 from footfall.llm.repeats import later_occurrences
 from footfall.plans.workspace import new_run_dir
 
@@ -97,6 +97,28 @@ def test_near_duplicates(texts, documents, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_distant_versions_of_a_text_are_not_compared(spark, monkeypatch):
+    """Long texts that each changed another eighth of one original are ruled out before their whole sets are."""
+    rng = random.Random(11)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(1500)]
+    rows = [(i, " ".join(f"own{i}x{k}" if k % 40 == i else w for k, w in enumerate(base))) for i in range(40)]
+    compared, verified = [], near_duplicates._verified
+
+    def counted(pairs, documents):
+        compared.append(pairs.count())
+        return verified(pairs, documents)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    got = _by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")), "component_id")
+    assert got == {i: (i,) for i, _ in rows}
+    assert sum(compared) < 200, compared
+
+
+def test_full_map_still_tells_frequent_hashes():
+    """Where nine hashes share a place on average, a place counts as often taken only if it has twice as many."""
+    assert [taken_places.least_for(load, 3) for load in (0, 0.2, 9)] == [3, 3, 18]
+
+
 def test_repeated_bytes(texts, documents, nothing):
     seen, expected = set(), {}
     for i, text in texts.items():
