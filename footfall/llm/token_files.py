@@ -47,7 +47,7 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SHARD_IDS = 2_000_000
 #: Words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 _SHARDS = "part int, place int, before long, n_ids long, wide boolean, doc_ids binary, ends binary, first_new int, rules binary, sizes binary, sequence binary"
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

@@ -212,6 +212,14 @@ def test_latin_words_encode_like_whole_texts():
     assert [np.frombuffer(x, kind).tolist() for x in encoder.encode(texts)] == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
 
 
+def test_remembered_words_stay_few():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    for k in range(0, 350_000, 50_000):
+        encoder.encode([" ".join("".join(chr(97 + int(d)) for d in str(n)) for n in range(k, k + 50_000))])
+        assert len(encoder.known) < 300_000
+
+
 def test_mixture_meets_its_targets(documents, nothing):
     rows = mixture.schedule(documents, mixture.word_count(F.col("text"))).select("row.*", F.struct("size", "source_size", "target", "taken").alias("x")).collect()
     taken, target = {}, {}
