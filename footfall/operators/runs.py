@@ -46,20 +46,23 @@ def one_way_runs(events: DataFrame, least: int = LEAST_EVENTS, range_ms: int = R
     return pieces.where(~at_border).select(*columns).union(joined.select(*columns)).where(F.col("events") >= least)
 
 
-def peak_spans(events: DataFrame, span_ms: int, range_ms: int = RANGE_MS) -> DataFrame:
+def peak_spans(events: DataFrame, span_ms: int, range_ms: int = RANGE_MS, parts: int | None = None) -> DataFrame:
     """Per door the most events within any span of ``span_ms``, wherever it begins.
 
     Spans begin at the exact time of an event and exclude their end; the earliest of
     equally busy ones counts. A span's events are those before its end less
     those before its start, so each event is counted once for each range and not
     once for every span that holds it. Events at the start of a range also go to the
-    ranges before it whose spans can reach them.
+    ranges before it whose spans can reach them. With ``parts`` the ranges are dealt
+    over so many tasks, which bounds what one of them holds.
     """
     span, length = span_ms * 1000, max(range_ms, span_ms) * 1000
     at = F.unix_micros("event_time")
     rows = events.select("door_id", at.alias("_at"), (F.col("event_type") == "in").cast("int").alias("_in"), (F.col("event_type") == "out").cast("int").alias("_out"), range_start(at, length).alias("_own"))
     reaches_back = F.col("_at") - F.col("_own") < span
     rows = rows.withColumn("_range", F.explode(F.when(reaches_back, F.array("_own", F.col("_own") - length)).otherwise(F.array("_own"))))
+    if parts:
+        rows = rows.repartition(parts, "door_id", "_range")
     # Equal times make one row, so a moment with many events weighs no more than any other.
     moments = rows.groupBy("door_id", "_range", "_own", "_at").agg(F.count(F.lit(1)).alias("_n"), F.sum("_in").alias("_in"), F.sum("_out").alias("_out"))
     earlier = Window.partitionBy("door_id", "_range").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)

@@ -1,4 +1,4 @@
-"""Synthetic events, Kafka options and the command-line job's arguments."""
+"""Synthetic events, table readers, Kafka options and the command-line job's arguments."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from footfall import schemas as S
 from footfall.functions import wire
 from footfall.operators import records as R
+from footfall.plans import batch
 from footfall.sources import synthetic, topic
+from footfall.sources import tables as T
 from footfall.streaming import job
 
 
@@ -77,3 +79,10 @@ def test_job_arguments():
         job.parse_args(["--checkpoint", "/chk", "--pane-ms", "10000", "--horizon-ms", "25000"])
     with pytest.raises(SystemExit):
         job.parse_args(["--checkpoint", "/chk", "--source-folder", "/in"])
+
+
+def test_busy_minutes_are_found_in_parts_of_the_splits_that_events_come_in(spark, small, scratch, capsys):
+    T.read_table(spark, small, T.DOOR_EVENTS).repartition(9).write.parquet(T.table_path(scratch, T.DOOR_EVENTS))
+    parts = T.parts_of(T.read_table(spark, scratch, T.DOOR_EVENTS))
+    batch.door_peak_minute(spark, scratch).explain()
+    assert f", {parts})" in capsys.readouterr().out
