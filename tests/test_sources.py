@@ -86,3 +86,11 @@ def test_busy_minutes_are_found_in_parts_of_the_splits_that_events_come_in(spark
     parts = T.parts_of(T.read_table(spark, scratch, T.DOOR_EVENTS))
     batch.door_peak_minute(spark, scratch).explain()
     assert f", {parts})" in capsys.readouterr().out
+
+
+def test_records_are_deduplicated_in_parts_of_the_splits_they_come_in(spark, small, scratch):
+    T.read_table(spark, small, T.DOOR_RECORDS).repartition(9).write.parquet(T.table_path(scratch, T.DOOR_RECORDS))
+    records = T.read_table(spark, scratch, T.DOOR_RECORDS)
+    once = batch.dedupe_records(spark, scratch)
+    assert once.rdd.getNumPartitions() == T.parts_of(records) == 16 * records.rdd.getNumPartitions()
+    assert once.count() == records.select(*S.RECORD_ID).distinct().count()
