@@ -2,7 +2,7 @@
 
 The continuous job reads the raw door topic, parses records, assigns event
 time from the payload with a watermark, and runs chained aggregations in
-append mode: one record per (pane, record id), counts per (pane, door), then
+append mode: the distinct records of each pane, counts per (pane, door), then
 the pane and horizon levels of ``operators.winners``. Each pane and horizon is
 published once, when the watermark closes it, and never revised.
 
@@ -36,11 +36,15 @@ from footfall.operators import counts as C
 from footfall.operators import records as R
 from footfall.operators import stat_records as SR
 from footfall.operators import winners as W
+from footfall.operators.running import range_start
 from footfall.plans.workspace import new_run_dir
 from footfall.sources import tables as T
 from footfall.sources import topic
 from footfall.streaming.counts_table import add_counts, read_counts
 
+#: Offsets of a topic partition whose events share a row of state while their pane is open.
+OFFSET_RANGE = 1 << 20
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -82,18 +86,28 @@ def turned_back(results: DataFrame, windows: Windows) -> DataFrame:
 def counts_from_record_stream(records: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Per-door pane counts of a raw record stream, each record counted once, on the clock of ``with_event_time``.
 
-    Deduplication is itself a windowed aggregation keyed by (pane, record id):
-    copies of a record fall in the same pane, Spark drops its state when the
-    pane closes, and a copy that arrives after that is late like any other
-    event of a closed pane. So state holds only the records of open panes,
-    however long the topic runs, and the late rule is the same at both levels.
+    Deduplication is itself a windowed aggregation: copies of a record fall in the
+    same pane, Spark drops its state when the pane closes, and a copy that arrives
+    after that is late like any other event of a closed pane. So state holds only
+    the records of open panes, however long the topic runs, and the late rule is
+    the same at both levels.
+
+    State has one row for each pane and range of ``OFFSET_RANGE`` offsets, with the
+    set of the range's events as numbers: a row for each record would take some
+    twenty times the memory. The range bounds the set, however busy the pane.
     """
     windows.check()
     parsed = with_event_time(R.parse_values(records).where(F.col("error").isNull()), windows)
-    once = parsed.groupBy(C.pane_of("event_time", windows.pane_ms), *S.RECORD_ID).agg(
-        F.max("door_id").alias("door_id"), F.max(F.col("event_type") == S.IN).alias("_in")
+    within = F.coalesce(F.pmod("offset", F.lit(OFFSET_RANGE)), F.lit(0))
+    # Door, place in the range and direction, in 32, 20 and 1 bits.
+    event = (F.col("door_id").cast("long") * OFFSET_RANGE + within) * 2 + (F.col("event_type") == S.IN).cast("int")
+    once = parsed.groupBy(
+        C.pane_of("event_time", windows.pane_ms), "topic", "partition", range_start(F.col("offset"), OFFSET_RANGE).alias("_range")
+    ).agg(F.collect_set(event).alias("_events"))
+    events = once.select("window", F.explode("_events").alias("_event")).select(
+        "window", F.shiftright("_event", 21).cast("int").alias("door_id"), (F.col("_event").bitwiseAND(1) == 1).alias("_in")
     )
-    return once.groupBy(F.window("window", S.duration(windows.pane_ms)).alias("window"), "door_id").agg(
+    return events.groupBy(F.window("window", S.duration(windows.pane_ms)).alias("window"), "door_id").agg(
         F.count(F.lit(1)).alias("count"),
         F.count_if(F.col("_in")).alias("in_count"),
         F.count_if(~F.col("_in")).alias("out_count"),

@@ -137,3 +137,20 @@ def _epoch_ms(ts) -> int:
 
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return ((ts - epoch) // dt.timedelta(microseconds=1)) // 1000
+
+
+def test_stream_state_grows_with_panes_not_records(spark, scratch):
+    """Many records of one pane, each stored twice, share a row of state and count once."""
+    start, rows = 1_709_510_400_000, 3000
+    value = F.format_string('{"doorId":%d,"eventType":"%s","timestamp":%d}', F.col("id") % 7 - 3, F.when(F.col("id") % 3 == 0, "in").otherwise("out"), start + F.col("id"))
+    later = F.lit(f'{{"doorId":1,"eventType":"in","timestamp":{start + 600_000}}}')
+    records = spark.range(rows + 1).select(
+        F.lit(None).cast("binary").alias("key"), F.when(F.col("id") == rows, later).otherwise(value).cast("binary").alias("value"),
+        F.lit("doors").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_millis(F.lit(start)).alias("timestamp"), F.lit(0).alias("timestamp_type"),
+    )
+    records.union(records).write.parquet(f"{scratch}/in")
+    q = jobs.start_door_stats_to_folder(spark.readStream.schema(S.RECORD_SCHEMA).parquet(f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
+    q.awaitTermination()
+    assert max(state["numRowsTotal"] for p in q.recentProgress for state in p["stateOperators"]) < 50
+    got = spark.read.parquet(f"{scratch}/out").where(F.col("stat") == S.DOOR_MOST_USED).select("door_id", "count", "in_count", "out_count").collect()
+    assert [tuple(r) for r in got] == [(-3, 429, 143, 286)]
