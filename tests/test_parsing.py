@@ -51,6 +51,10 @@ EVENT_CASES = [
     (b'{"doorId":1,"eventType":"in","timestamp":253402300800000}', "out_of_range"),
     (b'{"doorId":1,"eventType":"in","timestamp":253402300799999}', (1, "in", 253402300799999)),
     (b'{"doorId":1,"doorId":2,"eventType":"in","timestamp":12}', "not_json"),
+    (b'{"doorId":1,"doorId":1,"timestamp":12}', "not_json"),
+    (b'{"eventType":"in","timestamp":12,"eventType":"in"}', "not_json"),
+    (b'{"doorId":01,"eventType":"in","timestamp":12}', "not_json"),
+    (b'{"doorId":-0,"eventType":"in","timestamp":-12}', (0, "in", -12)),
     (b'{"doorId":1,"eventType":"in","timestamp":12,"x":{"y":1,"y":2}}', "not_json"),
     (b'{"doorId":1,"doorID":2,"eventType":"in","timestamp":12}', (1, "in", 12)),
     (b'{"doorId":1,"eventType":"in","timestamp":12', "not_json"),
