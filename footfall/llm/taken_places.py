@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from footfall.llm.tables import shuffles_removed
+
 BITS, PARTS = 27, 64
 _PART_BITS = BITS - 6
 #: Places that a task gathers before it sends them, which bounds its memory.
@@ -84,7 +86,8 @@ def often_taken(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarr
         bits[place[number - 1 :][place[number - 1 :] == place[: max(0, len(place) - number + 1)]]] = True
         return pa.table([part["part"].slice(0, 1), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["part", "places"])
 
-    rows = texts.mapInArrow(taken, "part int, places binary").groupBy("part").applyInArrow(met, "part int, places binary").collect()
+    with shuffles_removed(texts.sparkSession):
+        rows = texts.mapInArrow(taken, "part int, places binary").groupBy("part").applyInArrow(met, "part int, places binary").collect()
     size = 1 << (_PART_BITS - 3)
     held = bytearray(PARTS * size)
     while rows:  # each part is let go once it is in the map

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
 import re
+import tempfile
 import time
 import zlib
 
@@ -393,3 +395,18 @@ def test_time_for_broken_pages_grows_with_their_length(part):
 
     seconds(100)
     assert seconds(40_000) < 12 * seconds(10_000) + 0.5
+
+
+def test_a_map_of_frequent_hashes_leaves_no_shuffle_files(spark):
+    folder = spark.conf.get("spark.local.dir", None) or os.environ.get("SPARK_LOCAL_DIRS") or tempfile.gettempdir()
+    files = lambda: {f for top in folder.split(",") for f in glob.glob(f"{top}/blockmgr-*/*/shuffle_*")}
+    texts = spark.createDataFrame([("one two three four five six",), ("one two three four five",)], "text string")
+    kept = texts.groupBy("text").count()
+    kept.collect()
+    before = files()
+    assert before
+    taken_places.often_taken(texts, lambda batch: (s for _, s in near_duplicates.shingle_sets(batch)), 2).destroy()
+    until = time.monotonic() + 10
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
